@@ -1,0 +1,74 @@
+"""Comparison of a Spark result with the same result stated in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from pathlib import Path
+
+import duckdb
+import pandas as pd
+
+TABLES = [
+    "expense_entries", "ledger_lines", "cities", "weather_responses",
+    "city_weather", "connections", "connection_updates",
+]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        p = Path(data_dir) / f"{t}.parquet"
+        if p.exists():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return str(v)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return v.astimezone(dt.timezone.utc).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return tuple(_norm(x) for x in v.tolist())
+    if pd.isna(v) if not isinstance(v, (str, bytes, bool, int)) else False:
+        return None
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+
+
+def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.execute(sql)
+    names = [d[0] for d in rel.description]
+    rows = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=repr)
+    return names, rows
+
+
+def assert_same(df, con, sql: str) -> None:
+    names, expected = rows_of_sql(con, sql)
+    assert df.columns == names, (df.columns, names)
+    got = rows_of_spark(df)
+    assert len(got) == len(expected), (len(got), len(expected))
+    if got != expected:
+        missing = [r for r in expected if r not in set(got)][:5]
+        extra = [r for r in got if r not in set(expected)][:5]
+        raise AssertionError(f"rows differ; expected-not-got {missing}; got-not-expected {extra}")

@@ -112,7 +112,7 @@ def city_checks(cities: DataFrame) -> DataFrame:
     groups = cities.groupBy("city", "country", "population").agg(F.count(F.lit(1)).alias("_n"))
     # Countries per name, null counted as a country of its own.
     per_name = groups.where(F.col("city").isNotNull()).groupBy("city").agg(
-        F.count_distinct(F.coalesce("country", F.lit("\u0000null"))).alias("_countries")
+        (F.count_distinct("country") + F.max(F.col("country").isNull().cast("int"))).alias("_countries")
     )
     shared = per_name.where(F.col("_countries") >= 2).select("city", F.lit(True).alias("_shared"))
     g = groups.join(shared, "city", "left")

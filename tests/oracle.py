@@ -26,13 +26,30 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Approx(float):
+    """A float that equals floats within a relative 1e-9 (sums and averages of
+    doubles depend on the order of addition)."""
+
+    def __eq__(self, other):
+        return other is not None and isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return f"{float(self):.4f}"
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return Approx(v)
     if isinstance(v, decimal.Decimal):
         return str(v)
     if isinstance(v, pd.Timestamp):
@@ -69,6 +86,6 @@ def assert_same(df, con, sql: str) -> None:
     got = rows_of_spark(df)
     assert len(got) == len(expected), (len(got), len(expected))
     if got != expected:
-        missing = [r for r in expected if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(expected)][:5]
+        missing = [r for r in expected if r not in got][:5]
+        extra = [r for r in got if r not in expected][:5]
         raise AssertionError(f"rows differ; expected-not-got {missing}; got-not-expected {extra}")

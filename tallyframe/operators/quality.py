@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import canonical_category
 from tallyframe.operators.ledger import exact_sum
+from tallyframe.session import ship_package
 
 LEDGER_COLUMNS = ("ledger_id", "amount", "category", "entry_date", "session_id", "entered_at")
 
@@ -89,6 +90,7 @@ def spelling_variants(entries: DataFrame) -> DataFrame:
 
     Aggregates to one row per distinct text first, so the Unicode
     normalisation (a pandas UDF) runs once per distinct text, not per row."""
+    ship_package(entries.sparkSession)
     texts = entries.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("entries"), exact_sum().alias("total")
     )

@@ -390,3 +390,18 @@ b AS (
 c AS (SELECT *, {_status_sql('month_total')} AS status FROM b)
 SELECT *, {_message_sql('status', 'month_total')} AS message FROM c
 """
+
+
+def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger's forecast total for the month after the ``as_of`` month, with
+    the budget status it would reach."""
+    from tallyframe.operators.forecast import monthly_forecast
+
+    return monthly_forecast(entries(spark, data_dir), AS_OF, 6, BUDGET, MARGIN)
+
+
+def budget_breach_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early-month prediction of each ledger's end-of-month budget status."""
+    from tallyframe.operators.forecast import breach_prediction
+
+    return breach_prediction(entries(spark, data_dir), AS_OF, 3, BUDGET, MARGIN)

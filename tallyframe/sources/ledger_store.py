@@ -18,34 +18,45 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
-    "lineSep": "\n",
 }
+# A null is written as an empty field and an empty text as a quoted empty field
+# (""), so the two stay apart.  Spark's reader maps both to its null value
+# unless the quoted form gets a value of its own: a NUL marker, turned back
+# into the empty text after reading.
+_EMPTY_MARK = "\u0000"
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "lineSep": "\n"}
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def append_ledger(batch: DataFrame, ledger_dir: str) -> None:
-    """Append entries (``ledger_id, amount, category, entry_date``) to the ledger."""
+def append_ledger(batch: DataFrame, ledger_dir: str, partitions: int | None = None) -> None:
+    """Append entries (``ledger_id, amount, category, entry_date``) to the ledger.
+
+    Rows are range-partitioned on (ledger, date) first: a ledger's rows then sit
+    in one or a few tasks, so each append adds about one file per ledger, while
+    a very large ledger is still split over several tasks by date."""
+    n = partitions or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batch = batch.repartitionByRange(n, "ledger_id", "entry_date")
     out = batch.select(
         "ledger_id",
         F.col("amount").cast("decimal(18,2)").alias("Amount"),
         F.col("category").alias("Category"),
         F.col("entry_date").alias("Date"),
     )
-    out.write.mode("append").options(**_CSV_OPTIONS).partitionBy("ledger_id").csv(ledger_dir)
+    out.write.mode("append").options(**_WRITE_OPTIONS).partitionBy("ledger_id").csv(ledger_dir)
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The whole ledger with its fixed schema (no inference)."""
     schema = LEDGER_CSV.add("ledger_id", "long")
-    df = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(ledger_dir)
+    df = spark.read.options(**_READ_OPTIONS).schema(schema).csv(ledger_dir)
     return df.select(
         "ledger_id",
         F.col("Amount").alias("amount"),
-        F.col("Category").alias("category"),
+        F.when(F.col("Category") == _EMPTY_MARK, F.lit("")).otherwise(F.col("Category")).alias("category"),
         F.col("Date").alias("entry_date"),
     )
 

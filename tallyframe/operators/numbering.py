@@ -60,7 +60,8 @@ def number_within(
     )
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
-    offsets = offsets.checkpoint(eager=True)
+    # Small (groups + partitions rows) and recomputable from the checkpoint.
+    offsets = offsets.cache()
     right_side = offsets
     if offsets.count() <= broadcast_row_limit:
         right_side = F.broadcast(offsets)

@@ -19,6 +19,7 @@ from tallyframe.operators import quality as Q
 from tallyframe.sources.reports import report_lines, write_html_reports
 from tallyframe.sources.tables import read_table
 from tallyframe.session import work_dir
+from tallyframe.sources.versioned import VersionedTable
 
 AS_OF = dt.date(2026, 6, 15)
 BUDGET = DEFAULT_BUDGET
@@ -367,12 +368,14 @@ def expense_calculator_run(spark: SparkSession, data_dir: str, out_dir: str | No
     """The calculator's run for every ledger.
 
     Writes monthly totals and category totals (Parquet) and one HTML report per
-    ledger under ``out_dir`` (a fresh folder under the checkpoint root when not
-    given), then returns the per-ledger statistics, month total and status."""
+    ledger into a new version folder under ``out_dir`` (a fresh folder under
+    the checkpoint root when not given), so a run replaces the previous run's
+    reports without deleting them; returns the per-ledger statistics, month
+    total and status."""
     e = entries(spark, data_dir)
-    out = (out_dir or work_dir(spark, "calculator")).rstrip("/")
-    L.monthly_totals(e).write.mode("overwrite").parquet(f"{out}/monthly_totals")
-    L.rank_categories(L.category_totals(e)).write.mode("overwrite").parquet(f"{out}/category_totals")
+    out = VersionedTable(spark, out_dir or work_dir(spark, "calculator")).next_path()
+    L.monthly_totals(e).write.mode("errorifexists").parquet(f"{out}/monthly_totals")
+    L.rank_categories(L.category_totals(e)).write.mode("errorifexists").parquet(f"{out}/category_totals")
     write_html_reports(e, f"{out}/reports")
     return L.calculator_summary(e, AS_OF, BUDGET, MARGIN)
 

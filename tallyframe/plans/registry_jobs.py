@@ -58,8 +58,7 @@ def connection_registry_refresh(spark: SparkSession, data_dir: str, table_root:
     if current is None:
         current = read_table(spark, data_dir, "connections")
     state, rejected = R.refresh(current, read_table(spark, data_dir, "connection_updates"))
-    rejected.write.mode("overwrite").parquet(f"{root}_quarantine")
-    return table.commit(state)
+    return table.commit(state, extras={"quarantine": rejected})
 
 
 _EXTRA_JSON_SQL = "'{' || array_to_string(list_filter([" + ", ".join(

@@ -60,17 +60,29 @@ class VersionedTable:
         rows = self.spark.read.parquet(f"{self._path(v)}/batches").collect()
         return {r.batch_id for r in rows}
 
-    def commit(self, df: DataFrame, batch_ids: set[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return it as read back."""
+    def next_path(self) -> str:
+        """The folder of the next version (never an existing one, complete or not)."""
         listed = self._listed_versions()
-        nxt = (listed[-1][0] if listed else 0) + 1
+        return self._path((listed[-1][0] if listed else 0) + 1)
+
+    def commit(self, df: DataFrame, batch_ids: set[str] | None = None,
+               extras: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Write ``df`` (and any ``extras``, such as a quarantine, beside it) as
+        the next version and return the data as read back.  Nothing existing is
+        overwritten or removed."""
         applied = self.applied_batches() | set(batch_ids or ())
-        path = self._path(nxt)
-        df.write.mode("overwrite").parquet(f"{path}/data")
+        path = self.next_path()
+        df.write.mode("errorifexists").parquet(f"{path}/data")
+        for name, extra in (extras or {}).items():
+            extra.write.mode("errorifexists").parquet(f"{path}/{name}")
         log = self.spark.createDataFrame([(b,) for b in sorted(applied)], "batch_id string")
-        log.coalesce(1).write.mode("overwrite").parquet(f"{path}/batches")
+        log.coalesce(1).write.mode("errorifexists").parquet(f"{path}/batches")
         return self.spark.read.parquet(f"{path}/data")
 
+    def read_extra(self, name: str) -> DataFrame | None:
+        v = self.version()
+        return None if v is None else self.spark.read.parquet(f"{self._path(v)}/{name}")
+
 
 def upsert_replace(target: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``target`` whose key has no update, plus all ``updates``.

@@ -22,6 +22,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -107,14 +108,16 @@ def lookup_with_retries(requests: DataFrame, make_transport: Callable[[int], obj
                         partitions: int = 8, concurrency: int = 4) -> DataFrame:
     """Look up every request, then repeat the lookups that gave no usable
     weather, in rounds with a delay, until all have weather or ``max_attempts``
-    is reached.  Every round's responses are stored before the next round reads
-    them, so no request is ever sent twice for the same attempt."""
+    is reached.  Every round's responses are stored (under a new folder of
+    ``store`` for this call) before the next round reads them, so no request
+    is ever sent twice for the same attempt.  Returns this call's responses."""
     spark = requests.sparkSession
     checkpoint_root(spark)
+    call_dir = f"{store.rstrip('/')}/call={uuid.uuid4().hex}"
     pending = requests.select("city", "country", "query")
     for attempt in range(1, max_attempts + 1):
-        path = f"{store.rstrip('/')}/attempt={attempt}"
-        lookup(pending, make_transport, run_date, attempt, partitions, concurrency).write.mode("overwrite").parquet(path)
+        path = f"{call_dir}/attempt={attempt}"
+        lookup(pending, make_transport, run_date, attempt, partitions, concurrency).write.mode("errorifexists").parquet(path)
         stored = spark.read.parquet(path)
         failed = with_payload(stored).where(F.col("reason").isNotNull()).select("city", "country")
         if attempt == max_attempts or failed.isEmpty():
@@ -123,5 +126,5 @@ def lookup_with_retries(requests: DataFrame, make_transport: Callable[[int], obj
         pending = pending.join(failed, cond, "left_semi").checkpoint(eager=True)
         if delay_seconds:
             time.sleep(delay_seconds)
-    responses = spark.read.parquet(store)
+    responses = spark.read.parquet(call_dir)
     return responses.select(*[c.name for c in RESPONSES.fields])

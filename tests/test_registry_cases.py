@@ -45,7 +45,7 @@ def test_upsert_latest_valid_and_idempotent(spark):
     assert json.loads(rows["b"].extra) == {"account": "acct2", "user": "user2", "password": "pw2", "database": "db2", "schema": "sc", "role": "role"}
     assert [r.conn_id for r in rejected.collect()] == ["d"]
     again, _ = R.refresh(state, updates)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, state.collect()))
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, state.collect()), key=repr)
 
 
 def test_masked_display_marks_absent_settings(spark):

@@ -46,3 +46,13 @@ def csv_profile(df: DataFrame, n: int = 10) -> DataFrame:
         for i, c in enumerate(df.columns)
     ]
     return spark.createDataFrame(rows, "column string, data_type string, rows bigint, non_null bigint, preview array<string>")
+
+
+def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A city list CSV with the fixed schema ``city, country, population``.
+
+    No inference: the text 'NA' stays a country code and a blank population
+    is null while the column stays an integer."""
+    from tallyframe.schemas import CITIES
+
+    return spark.read.schema(CITIES).option("header", "true").option("mode", "PERMISSIVE").csv(path)

@@ -85,3 +85,35 @@ def test_lookups_with_retries(spark):
     assert [(r.attempt, r["count"]) for r in per_attempt] == [(1, 3), (2, 2), (3, 1)]
     obs = W.observations(responses).where(F.col("city") == "Lima").collect()
     assert obs[0].temperature == 10.0
+
+
+def test_catalog_history_defaults_and_limits(spark):
+    from tallyframe.sources.history import create_history_table, insert_history
+
+    loc = tempfile.mkdtemp(prefix="tallyframe-cat-") + "/t"
+    name = f"city_weather_{uuid.uuid4().hex[:6]}"
+    create_history_table(spark, name, loc)
+    insert_history(spark.createDataFrame([("Oslo", "NO", 1)], CITIES), name)
+    create_history_table(spark, name, loc)
+    rows = spark.table(name).collect()
+    assert len(rows) == 1 and rows[0].created_at is not None
+    with pytest.raises(Exception):
+        insert_history(spark.createDataFrame([("Leeds", "GBR", 1)], CITIES), name)
+    assert spark.table(name).count() == 1
+
+
+def test_cities_csv_keeps_na_country(spark):
+    from tallyframe.sources.tables import read_cities_csv
+
+    path = tempfile.mkdtemp(prefix="tallyframe-csv-") + "/cities.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("city,country,population\nWindhoek,NA,\nOslo,NO,700000\n")
+    rows = {r.city: (r.country, r.population) for r in read_cities_csv(spark, path).collect()}
+    assert rows == {"Windhoek": ("NA", None), "Oslo": ("NO", 700000)}
+
+
+def test_missing_csv_path_raises_file_not_found(spark):
+    from tallyframe.sources.tables import read_csv_inferred
+
+    with pytest.raises(FileNotFoundError):
+        read_csv_inferred(spark, "/nonexistent/folder/x.csv")

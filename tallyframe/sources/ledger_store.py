@@ -1,9 +1,13 @@
-"""The stored ledger as the calculator's CSV files, one folder per ledger.
+"""The stored ledger as CSV files.
 
-Each append writes new part files under ``ledger_id=<id>/`` with the header
-``Amount,Category,Date`` once per file; fields are quoted where needed, with
-doubled inner quotes, so a category holding a comma or quote reads back
-unchanged.  Appends never de-duplicate: equal rows are separate expenses.
+Each append adds part files, each with one header line
+``ledger_id,Amount,Category,Date``; fields are quoted where needed, with
+doubled inner quotes, so a category holding a comma, quote or newline reads
+back unchanged.  Appends never de-duplicate: equal rows are separate expenses.
+An append writes the batch as it is partitioned (no shuffle) into a few large
+files; one calculator file per ledger is the export job's output
+(``plans.ingest_jobs.ledger_csv_export``), not the storage layout, because
+millions of per-ledger folders would swamp the file system.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from tallyframe.schemas import LEDGER_CSV
 
 _CSV_OPTIONS = {
@@ -32,26 +38,20 @@ _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "lineSep": "\n"}
 _READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def append_ledger(batch: DataFrame, ledger_dir: str, partitions: int | None = None) -> None:
-    """Append entries (``ledger_id, amount, category, entry_date``) to the ledger.
-
-    Rows are range-partitioned on (ledger, date) first: a ledger's rows then sit
-    in one or a few tasks, so each append adds about one file per ledger, while
-    a very large ledger is still split over several tasks by date."""
-    n = partitions or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    batch = batch.repartitionByRange(n, "ledger_id", "entry_date")
+def append_ledger(batch: DataFrame, ledger_dir: str) -> None:
+    """Append entries (``ledger_id, amount, category, entry_date``) to the ledger."""
     out = batch.select(
         "ledger_id",
         F.col("amount").cast("decimal(18,2)").alias("Amount"),
         F.col("category").alias("Category"),
         F.col("entry_date").alias("Date"),
     )
-    out.write.mode("append").options(**_WRITE_OPTIONS).partitionBy("ledger_id").csv(ledger_dir)
+    out.write.mode("append").options(**_WRITE_OPTIONS).csv(ledger_dir)
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The whole ledger with its fixed schema (no inference)."""
-    schema = LEDGER_CSV.add("ledger_id", "long")
+    schema = StructType([StructField("ledger_id", LongType())] + LEDGER_CSV.fields)
     df = spark.read.options(**_READ_OPTIONS).schema(schema).csv(ledger_dir)
     return df.select(
         "ledger_id",

@@ -21,9 +21,15 @@ def parsed_body(body: Column | str = "body") -> Column:
     return F.try_parse_json(b)
 
 
-def payload_columns(body: Column | str = "body") -> dict[str, Column]:
-    """Column expressions for the parts of a response body the pipeline uses."""
-    v = parsed_body(body)
+def payload_columns(parsed: Column | str = "body", is_parsed: bool = False) -> dict[str, Column]:
+    """Column expressions for the parts of a response body the pipeline uses.
+
+    Pass an already parsed VARIANT column with ``is_parsed=True`` so the body
+    is parsed once, not once per derived field."""
+    if is_parsed:
+        v = F.col(parsed) if isinstance(parsed, str) else parsed
+    else:
+        v = parsed_body(parsed)
     temp = F.try_variant_get(v, "$.main.temp", "variant")
     desc = F.try_variant_get(v, "$.weather[0].description", "variant")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

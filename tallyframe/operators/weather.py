@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_date, utc_month
-from tallyframe.functions.weather_json import payload_columns, rejection_reason
+from tallyframe.functions.weather_json import parsed_body, payload_columns, rejection_reason
 from tallyframe.operators.quality import normalize_key
 
 RESPONSE_COLUMNS = ["city", "country", "run_date", "attempt", "status", "body", "error", "fetched_at"]
@@ -25,8 +25,10 @@ PAIR = ["city", "country"]
 def with_payload(responses: DataFrame) -> DataFrame:
     """Responses with ``temperature``, ``weather_description`` and ``reason``
     (null for a usable response)."""
-    p = payload_columns("body")
-    return responses.select(
+    # Parse each body once into a VARIANT column; every field derives from it.
+    parsed = responses.withColumn("_payload", parsed_body("body"))
+    p = payload_columns("_payload", is_parsed=True)
+    return parsed.select(
         *responses.columns,
         F.when(p["complete"], p["temperature"]).alias("temperature"),
         F.when(p["complete"], p["weather_description"]).alias("weather_description"),

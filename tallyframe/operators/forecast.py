@@ -10,7 +10,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_of, next_month
@@ -88,20 +88,33 @@ def breach_prediction(entries: DataFrame, as_of: dt.date, baseline_months: int =
     )
 
 
-def breach_backtest(entries: DataFrame, months: list[dt.date], day: int = 10, baseline_months: int = 3,
-                    budget=DEFAULT_BUDGET, margin=DEFAULT_MARGIN) -> DataFrame:
-    """Held-out check of ``breach_prediction``: for each given month, predict on
-    ``day`` and compare with the status the month actually ended with."""
-    from functools import reduce
-
-    parts = []
-    for m in months:
-        as_of = m.replace(day=day)
-        pred = breach_prediction(entries, as_of, baseline_months, budget, margin)
-        actual = entries.where((F.col("entry_date") >= F.lit(m)) & (F.col("entry_date") < F.lit(next_month(m)))) \
-            .groupBy("ledger_id").agg(F.sum("amount").cast("decimal(28,2)").alias("_t"))
-        joined = pred.join(actual, "ledger_id", "left").withColumn(
-            "actual_status", budget_status(F.coalesce("_t", F.lit(0).cast("decimal(28,2)")), budget, margin)
-        )
-        parts.append(joined.select("ledger_id", "month", "predicted_status", "actual_status"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def breach_backtest(entries: DataFrame, first_month: dt.date, last_month: dt.date, day: int = 10,
+                    baseline_months: int = 3, budget=DEFAULT_BUDGET, margin=DEFAULT_MARGIN) -> DataFrame:
+    """Held-out check of ``breach_prediction`` over many months in one pass.
+
+    For every ledger and month from ``first_month`` to ``last_month`` in which
+    the ledger has a dated entry: the prediction made on ``day`` of that month
+    (spent in days 1..day, plus the rest of the month at the average rate of
+    the ``baseline_months`` calendar months before it) against the status the
+    month actually ended with.  Monthly and early-month sums come from one
+    aggregation; the baseline is a range window over the ledger's month index,
+    which spans only that ledger's months."""
+    d = F.col("entry_date")
+    monthly = entries.where(d.isNotNull()).groupBy("ledger_id", F.trunc("entry_date", "month").alias("month")).agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("actual_total"),
+        F.coalesce(F.sum(F.when(F.dayofmonth(d) <= day, F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias("spent_to_date"),
+    )
+    index = F.year("month") * 12 + F.month("month")
+    w = Window.partitionBy("ledger_id").orderBy(index).rangeBetween(-baseline_months, -1)
+    days = F.dayofmonth(F.last_day("month"))
+    out = monthly.withColumn(
+        "baseline", F.coalesce(F.sum("actual_total").over(w).cast("double"), F.lit(0.0)) / F.lit(baseline_months)
+    ).where((F.col("month") >= F.lit(first_month)) & (F.col("month") <= F.lit(last_month)))
+    projected = F.col("spent_to_date").cast("double") + (days - F.lit(day)) / days * F.col("baseline")
+    out = out.withColumn("projected_total", projected)
+    return out.select(
+        "ledger_id", "month", "spent_to_date", "baseline", "projected_total",
+        budget_status(F.col("projected_total").cast("decimal(38,2)"), budget, margin).alias("predicted_status"),
+        "actual_total",
+        budget_status("actual_total", budget, margin).alias("actual_status"),
+    )

@@ -287,3 +287,22 @@ def distinct_categories_approx(entries: DataFrame, rsd: float = 0.01) -> DataFra
     """Approximate count of distinct category texts per ledger (HyperLogLog++,
     relative standard deviation ``rsd``)."""
     return entries.groupBy("ledger_id").agg(F.approx_count_distinct("category", rsd).alias("categories"))
+
+
+def category_shares(entries: DataFrame) -> DataFrame:
+    """Each category's share of its ledger's spending in a dated month.
+
+    The month totals are a window over the (ledger, month) category groups,
+    which are already aggregated, so no ledger is gathered in one task."""
+    per_cat = (
+        with_month(entries)
+        .where(F.col("month").isNotNull())
+        .groupBy("ledger_id", "month", "category")
+        .agg(F.coalesce(exact_sum(), zero()).alias("total"))
+    )
+    w = Window.partitionBy("ledger_id", "month")
+    out = per_cat.withColumn("month_total", F.sum("total").over(w).cast(MONEY_SUM))
+    return out.withColumn(
+        "share",
+        F.when(F.col("month_total") != 0, F.col("total").cast("double") / F.col("month_total").cast("double")),
+    )

@@ -16,7 +16,7 @@ from tallyframe.functions.dates import month_of, next_month
 from tallyframe.functions.money import DEFAULT_BUDGET, DEFAULT_MARGIN
 from tallyframe.operators import ledger as L
 from tallyframe.operators import quality as Q
-from tallyframe.sources.reports import report_lines, write_html_reports
+from tallyframe.sources.reports import write_html_reports
 from tallyframe.sources.tables import read_table
 from tallyframe.session import work_dir
 from tallyframe.sources.versioned import VersionedTable
@@ -341,9 +341,12 @@ def ledger_distinct_categories_approx(spark: SparkSession, data_dir: str) -> Dat
     return L.distinct_categories_approx(entries(spark, data_dir))
 
 
-def expense_report_html(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ledger's itemised report lines: one table row per entry, then the total."""
-    return report_lines(entries(spark, data_dir))
+def expense_report_html(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Render each ledger's itemised report, write it as one UTF-8 HTML document
+    per ledger (a new version under ``out_dir`` replaces the previous reports)
+    and return the table lines: one row per entry, then the total."""
+    out = VersionedTable(spark, out_dir or work_dir(spark, "reports")).next_path()
+    return write_html_reports(entries(spark, data_dir), out)
 
 
 _ESCAPED_CATEGORY = (
@@ -408,3 +411,50 @@ def budget_breach_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallyframe.operators.forecast import breach_prediction
 
     return breach_prediction(entries(spark, data_dir), AS_OF, 3, BUDGET, MARGIN)
+
+
+BACKTEST_FIRST = dt.date(2025, 6, 1)
+BACKTEST_LAST = dt.date(2026, 5, 1)
+BACKTEST_DAY = 10
+
+
+def budget_breach_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual end-of-month status for every ledger-month of the
+    twelve months before the ``as_of`` month, predictions made on day 10."""
+    from tallyframe.operators.forecast import breach_backtest
+
+    return breach_backtest(entries(spark, data_dir), BACKTEST_FIRST, BACKTEST_LAST, BACKTEST_DAY, 3, BUDGET, MARGIN)
+
+
+BUDGET_BREACH_BACKTEST_SQL = f"""
+WITH m AS (
+  SELECT ledger_id, CAST(date_trunc('month', entry_date) AS DATE) AS month,
+         CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS actual_total,
+         CAST(coalesce(sum(amount) FILTER (WHERE day(entry_date) <= {BACKTEST_DAY}), 0) AS DECIMAL(28,2)) AS spent_to_date
+  FROM expense_entries WHERE entry_date IS NOT NULL GROUP BY ALL),
+b AS (
+  SELECT *, coalesce(CAST(sum(actual_total) OVER (PARTITION BY ledger_id ORDER BY year(month) * 12 + month(month)
+              RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING) AS DOUBLE), 0.0) / 3 AS baseline FROM m),
+p AS (
+  SELECT *, CAST(spent_to_date AS DOUBLE) + (day(last_day(month)) - {BACKTEST_DAY}) / day(last_day(month)) * baseline AS projected_total
+  FROM b WHERE month BETWEEN DATE '{BACKTEST_FIRST.isoformat()}' AND DATE '{BACKTEST_LAST.isoformat()}')
+SELECT ledger_id, month, spent_to_date, baseline, projected_total,
+       {_status_sql('CAST(projected_total AS DECIMAL(38,2))')} AS predicted_status,
+       actual_total, {_status_sql('actual_total')} AS actual_status
+FROM p
+"""
+
+
+def ledger_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of its ledger's spending per dated month."""
+    return L.category_shares(entries(spark, data_dir))
+
+
+LEDGER_CATEGORY_SHARE_SQL = """
+WITH c AS (
+  SELECT ledger_id, CAST(date_trunc('month', entry_date) AS DATE) AS month, category,
+         CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total
+  FROM expense_entries WHERE entry_date IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, CAST(sum(total) OVER (PARTITION BY ledger_id, month) AS DECIMAL(28,2)) AS month_total FROM c)
+SELECT *, CASE WHEN month_total <> 0 THEN CAST(total AS DOUBLE) / CAST(month_total AS DOUBLE) END AS share FROM t
+"""

@@ -369,3 +369,36 @@ def city_weather_daily_run(
 CITY_WEATHER_DAILY_RUN_SQL = f"""
 SELECT *, TIMESTAMPTZ '{LOAD_TIME.isoformat()}' AS created_at FROM ({CITY_WEATHER_ENRICH_SQL})
 """
+
+
+def daily_job(
+    spark: SparkSession,
+    cities_path: str,
+    responses_store: str,
+    history_path: str,
+    run_date: dt.date,
+    as_of: dt.datetime | None = None,
+    make_transport=None,
+    max_attempts: int = 2,
+) -> DataFrame:
+    """The whole daily run from a city list file to the history.
+
+    Reads and validates the city list (fixed schema, at least one row, a city
+    column); when ``make_transport`` is given, looks up each distinct
+    (city, country) pair, retrying failures, and stores the responses under
+    ``responses_store``; then takes the run's observations from the stored
+    responses only (a retried load repeats no lookup), quarantines unusable
+    responses, joins on the city name and appends the snapshot to the history
+    with the load time.  Returns the appended rows."""
+    from tallyframe.sources.tables import read_cities_csv
+    from tallyframe.sources.weather_http import lookup_with_retries
+
+    cities = read_cities_csv(spark, cities_path) if cities_path.endswith(".csv") else spark.read.parquet(cities_path)
+    Q.require_columns(cities, ["city"], "city list")
+    Q.require_rows(cities, "city list")
+    if make_transport is not None:
+        lookup_with_retries(W.lookup_requests(cities), make_transport, run_date, responses_store, max_attempts)
+    stored = spark.read.parquet(responses_store).where(F.col("run_date") == F.lit(run_date))
+    W.rejects(stored).write.mode("append").parquet(f"{history_path}_rejects/run_date={run_date.isoformat()}")
+    snapshot = W.enrich(cities, W.observations(stored))
+    return append_history(snapshot, history_path, as_of)

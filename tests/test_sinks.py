@@ -117,3 +117,17 @@ def test_missing_csv_path_raises_file_not_found(spark):
 
     with pytest.raises(FileNotFoundError):
         read_csv_inferred(spark, "/nonexistent/folder/x.csv")
+
+
+def test_daily_job_from_csv_with_lookups(spark):
+    from tallyframe.plans.weather_jobs import daily_job
+
+    root = tempfile.mkdtemp(prefix="tallyframe-daily-")
+    with open(f"{root}/cities.csv", "w", encoding="utf-8") as f:
+        f.write("city,country,population\nOslo,NO,700000\nLima,PE,9000000\nNowhere,,1\nOslo,NO,700000\n")
+    run = dt.date(2026, 1, 1)
+    rows = daily_job(spark, f"{root}/cities.csv", f"{root}/responses", f"{root}/history", run, AS_OF, Flaky, 3).collect()
+    assert len(rows) == 4
+    assert sorted((r.city, r.temperature) for r in rows if r.temperature is not None) == [("Lima", 10.0), ("Oslo", 10.0), ("Oslo", 10.0)]
+    again = daily_job(spark, f"{root}/cities.csv", f"{root}/responses", f"{root}/history", run, AS_OF)
+    assert again.count() == 4 and spark.read.parquet(f"{root}/history").count() == 8

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import mask_secret
 from tallyframe.operators.quality import missing_fields
-from tallyframe.operators.weather import latest_per_key
-from tallyframe.sources.versioned import upsert_replace
+from tallyframe.operators.keyed import latest_per_key, upsert_replace
 
 NOT_SET = "NOT SET"
 CONNECTION_TYPE = "snowflake"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_date, utc_month
 from tallyframe.functions.weather_json import parsed_body, payload_columns, rejection_reason
+from tallyframe.operators.keyed import latest_struct
 from tallyframe.operators.quality import normalize_key
 
 RESPONSE_COLUMNS = ["city", "country", "run_date", "attempt", "status", "body", "error", "fetched_at"]
@@ -40,19 +41,13 @@ def usable(responses: DataFrame) -> DataFrame:
     return with_payload(responses).where(F.col("reason").isNull())
 
 
-def _latest(order: list[str], values: list[str]) -> Column:
-    """Pick, per group, the values of the row that is greatest in ``order``
-    (remaining ties broken by the values themselves, so the pick is repeatable)."""
-    return F.max(F.struct(*[F.col(c) for c in order + values]))
-
-
 def observations(responses: DataFrame, run_date: dt.date | None = None) -> DataFrame:
     """One observation per run, city and country (null country is a value):
     from the usable response with the highest attempt, then the latest fetch."""
     if run_date is not None:
         responses = responses.where(F.col("run_date") == F.lit(run_date))
     best = usable(responses).groupBy("run_date", "city", "country").agg(
-        _latest(["attempt", "fetched_at"], ["temperature", "weather_description"]).alias("_best")
+        latest_struct(["attempt", "fetched_at"], ["temperature", "weather_description"]).alias("_best")
     )
     return best.select("run_date", "city", "country", "_best.temperature", "_best.weather_description")
 
@@ -165,7 +160,7 @@ def current_weather(responses: DataFrame) -> DataFrame:
     """The most recent usable observation per (city, country): latest run, then
     highest attempt, then latest fetch.  ``created_at`` is that response's fetch time."""
     best = usable(responses).groupBy(*PAIR).agg(
-        _latest(["run_date", "attempt", "fetched_at"], ["temperature", "weather_description"]).alias("_b")
+        latest_struct(["run_date", "attempt", "fetched_at"], ["temperature", "weather_description"]).alias("_b")
     )
     return best.select(
         "city", "country", "_b.temperature", "_b.weather_description", "_b.run_date",
@@ -247,13 +242,3 @@ def last_load_per_day(history: DataFrame) -> DataFrame:
     last = history.groupBy(day.alias("_day")).agg(F.max("created_at").alias("_last"))
     joined = history.join(F.broadcast(last), (day == F.col("_day")) & (F.col("created_at") == F.col("_last")))
     return joined.select(*history.columns)
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per non-null key: the row greatest in ``order`` (other columns
-    break remaining ties, so the choice is repeatable).  An aggregate of
-    structs, so a key's rows are combined map-side, not gathered."""
-    values = [c for c in df.columns if c not in keys and c not in order]
-    kept = df.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else df
-    best = kept.groupBy(*keys).agg(_latest(order, values).alias("_b"))
-    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in order + values]).select(*df.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import quality as Q
+from tallyframe.operators.keyed import latest_per_key, upsert_replace
 from tallyframe.operators import weather as W
 from tallyframe.schemas import CITIES
 from tallyframe.session import work_dir
@@ -297,9 +298,7 @@ def _latest_sql(source: str, keys: str, order: str) -> str:
 def cities_current(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert the city list into a current-state table keyed on the city name."""
     table = VersionedTable(spark, table_root or work_dir(spark, "cities_current"))
-    latest = W.latest_per_key(cities_load(spark, data_dir).where(F.col("city").isNotNull()), ["city"], [])
-    from tallyframe.sources.versioned import upsert_replace
-
+    latest = latest_per_key(cities_load(spark, data_dir).where(F.col("city").isNotNull()), ["city"], [])
     return table.commit(upsert_replace(table.read(), latest, ["city"]))
 
 
@@ -315,7 +314,7 @@ def city_weather_current(spark: SparkSession, data_dir: str, table_root: str | N
     hist = history(spark, data_dir).where(F.col("city").isNotNull())
     current = table.read()
     merged = hist if current is None else current.unionByName(hist)
-    return table.commit(W.latest_per_key(merged, ["city"], ["created_at"]))
+    return table.commit(latest_per_key(merged, ["city"], ["created_at"]))
 
 
 CITY_WEATHER_CURRENT_SQL = _latest_sql(
@@ -332,7 +331,7 @@ def weather_current(spark: SparkSession, data_dir: str, table_root: str | None =
     fresh = W.current_weather(responses(spark, data_dir))
     current = table.read()
     merged = fresh if current is None else current.unionByName(fresh)
-    return table.commit(W.latest_per_key(merged, ["city", "country"], ["run_date", "created_at"]))
+    return table.commit(latest_per_key(merged, ["city", "country"], ["run_date", "created_at"]))
 
 
 WEATHER_CURRENT_SQL = f"""

@@ -11,7 +11,6 @@ Recording applied batch ids makes merges idempotent across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -82,19 +81,3 @@ class VersionedTable:
     def read_extra(self, name: str) -> DataFrame | None:
         v = self.version()
         return None if v is None else self.spark.read.parquet(f"{self._path(v)}/{name}")
-
-
-def upsert_replace(target: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``target`` whose key has no update, plus all ``updates``.
-
-    ``updates`` must hold one row per key.  Keys compare null-safely.  A left
-    anti join and a union: both sides are shuffled once on the key."""
-    if target is None:
-        return updates
-    renamed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = target[k].eqNullSafe(renamed[f"_u_{k}"])
-        cond = c if cond is None else cond & c
-    kept = target.join(renamed, cond, "left_anti")
-    return kept.unionByName(updates.select(*target.columns))

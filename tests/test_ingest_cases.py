@@ -94,3 +94,20 @@ def test_stored_ledger_round_trip_and_double_append(spark):
     append_ledger(batch, path)
     back = sorted(((r.category is None, r.category or "") for r in read_ledger(spark, path).collect()))
     assert back == sorted(((c is None, c or "") for c in cats * 2))
+
+
+def test_appending_to_ledger_files_adds_no_second_header(spark):
+    from tallyframe.sources.reports import append_ledger_csv_files, ledger_file_lines
+
+    first = spark.createDataFrame(
+        [(1, D("1.00"), "a", dt.date(2025, 1, 1), 1, AT), (2, D("2.00"), "b,c", dt.date(2025, 1, 2), 1, AT)], EXPENSE_ENTRIES
+    )
+    later = spark.createDataFrame(
+        [(1, D("3.00"), "d", dt.date(2025, 1, 3), 2, AT), (3, D("4.00"), None, dt.date(2025, 1, 4), 2, AT)], EXPENSE_ENTRIES
+    )
+    path = tempfile.mkdtemp(prefix="tallyframe-files-") + "/ledgers"
+    append_ledger_csv_files(first, path)
+    append_ledger_csv_files(later, path)
+    assert ledger_file_lines(spark, path, 1) == ["Amount,Category,Date", "1.00,a,2025-01-01", "3.00,d,2025-01-03"]
+    assert ledger_file_lines(spark, path, 2) == ["Amount,Category,Date", '2.00,"b,c",2025-01-02']
+    assert ledger_file_lines(spark, path, 3) == ["Amount,Category,Date", "4.00,,2025-01-04"]

@@ -13,11 +13,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from tallyframe.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from tallyframe.session import local_session
+
     session = local_session(cores=8, shuffle_partitions=8, app="tallyframe-tests")
     yield session
 
@@ -29,7 +29,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sf(data_root) -> str:
-    """The scale the reference comparisons run at."""
+    """The scale the SQL comparisons run at."""
     return str(data_root / "sf0.01")
 
 

@@ -17,6 +17,7 @@ from tallyframe.sources.reports import ledger_csv_lines
 
 AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
+# Ledger CSV lines made up for the test, most of them deliberately malformed.
 LINES = [
     ("\ufeffAmount,Category,Date", None),
     ("10.0,food,2025-01-05", "valid"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tallyframe.plans import ingest_jobs, ledger_jobs, weather_jobs
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 
 @pytest.fixture

@@ -172,28 +172,29 @@ def run_counts(cities: DataFrame, responses: DataFrame) -> DataFrame:
     """Rows handled by each stage of every run: cities, lookups, observations,
     rejects, joined rows and joined rows with weather.
 
-    The joined counts come from per-run observation counts per city name and
-    per-name city-row counts; every city row gets max(1, matches) joined rows.
-    That is an equi-join of two aggregates, never a city-by-run product."""
+    Responses are parsed once into per-(run, city, country) flags, which give
+    lookups, observations and per-name match counts; the rejects need their own
+    distinct pass.  Every city row gets max(1, matches) joined rows, so the
+    joined counts come from an equi-join of two aggregates, never a
+    city-by-run product."""
     cities_rows = cities.count()
     city_rows = cities.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("_rows"))
-    obs = observations(responses)
-    matches = obs.groupBy("run_date", "city").agg(F.count(F.lit(1)).alias("_m"))
+    pairs = with_payload(responses).groupBy("run_date", *PAIR).agg(F.max(F.col("reason").isNull()).alias("_obs"))
+    per_run = pairs.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("lookups"), F.count_if("_obs").alias("observations")
+    )
+    matches = pairs.where("_obs").groupBy("run_date", "city").agg(F.count(F.lit(1)).alias("_m"))
     joined = matches.join(city_rows, "city").groupBy("run_date").agg(
         F.sum(F.col("_rows") * F.col("_m")).alias("_with"),
         F.sum(F.col("_rows") * (F.col("_m") - 1)).alias("_extra"),
     )
-    lookups = responses.select("run_date", *PAIR).distinct().groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("lookups")
-    )
-    n_obs = obs.groupBy("run_date").agg(F.count(F.lit(1)).alias("observations"))
     n_rej = rejects(responses).groupBy("run_date").agg(F.count(F.lit(1)).alias("rejected"))
-    out = lookups.join(n_obs, "run_date", "left").join(n_rej, "run_date", "left").join(joined, "run_date", "left")
+    out = per_run.join(n_rej, "run_date", "left").join(joined, "run_date", "left")
     return out.select(
         "run_date",
         F.lit(cities_rows).cast("bigint").alias("cities_rows"),
         "lookups",
-        F.coalesce("observations", F.lit(0)).cast("bigint").alias("observations"),
+        F.col("observations").cast("bigint").alias("observations"),
         F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
         (F.lit(cities_rows) + F.coalesce("_extra", F.lit(0))).cast("bigint").alias("joined_rows"),
         F.coalesce("_with", F.lit(0)).cast("bigint").alias("with_weather"),

@@ -74,3 +74,17 @@ def test_breach_prediction_matches_formula(entries, pdf):
         spent = float(mine[(mine.entry_date >= dt.date(2026, 6, 1)) & (mine.entry_date <= as_of)]["amount"].sum())
         base = float(mine[(mine.entry_date >= dt.date(2026, 3, 1)) & (mine.entry_date < dt.date(2026, 6, 1))]["amount"].sum()) / 3
         assert got.loc[lid, "projected_total"] == pytest.approx(spent + base * 20 / 30, rel=1e-9, abs=1e-6)
+
+
+def test_temperature_quantiles_within_rank_error(spark, sf):
+    from tallyframe.operators import weather as W
+    from tallyframe.plans import weather_jobs
+
+    obs = W.observations(read_table(spark, sf, "weather_responses")).toPandas()
+    got = weather_jobs.city_temperature_quantiles_approx(spark, sf).toPandas()
+    for _, row in got.iterrows():
+        mask = obs["country"].isna() if row["country"] is None else obs["country"] == row["country"]
+        values = sorted(obs[mask]["temperature"].tolist())
+        assert row["observations"] == len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            assert _rank_ok(values, row[col], q, len(values)), (row["country"], col)

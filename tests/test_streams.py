@@ -73,3 +73,19 @@ def test_ingest_stream_takes_each_file_once(spark):
     assert sorted((r.file_name, r.line_no) for r in ledger) == [("f1.csv", 2), ("f1.csv", 4), ("f2.csv", 2), ("f2.csv", 4)]
     rejected = LS.ingest_quarantine(spark, f"{root}/out").collect()
     assert sorted((r.file_name, r.reason) for r in rejected) == [("f1.csv", "bad_amount"), ("f2.csv", "bad_amount")]
+
+
+def test_strict_ingest_ignores_a_redelivery_with_extra_lines(spark):
+    root = tempfile.mkdtemp(prefix="tallyframe-stream-")
+    inbox = f"{root}/inbox"
+    first = ["Amount,Category,Date", "1.00,a,2025-01-01"]
+    second = first + ["2.00,b,2025-01-02"]
+
+    def delivery(lines, at):
+        return spark.createDataFrame([(1, "f.csv", i + 1, s, at) for i, s in enumerate(lines)], LEDGER_LINES)
+
+    delivery(first, BASE).write.mode("append").parquet(inbox)
+    LS.ingest_lines(spark, inbox, f"{root}/out", f"{root}/ck", strict_first_delivery=True)
+    delivery(second, BASE + dt.timedelta(hours=1)).write.mode("append").parquet(inbox)
+    LS.ingest_lines(spark, inbox, f"{root}/out", f"{root}/ck", strict_first_delivery=True)
+    assert [(r.line_no, r.amount) for r in LS.ingested_ledger(spark, f"{root}/out").collect()] == [(2, D("1.00"))]

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_of, next_month
 from tallyframe.functions.money import DEFAULT_BUDGET, DEFAULT_MARGIN

@@ -76,9 +76,9 @@ FROM expense_entries GROUP BY ALL ORDER BY ledger_id, month NULLS FIRST
 """
 
 
-def monthly_budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_budget_status(spark: SparkSession, data_dir: str, budget=BUDGET, margin=MARGIN) -> DataFrame:
     """Which months of which ledgers went over budget or came close."""
-    return L.monthly_budget_status(entries(spark, data_dir), BUDGET, MARGIN)
+    return L.monthly_budget_status(entries(spark, data_dir), budget, margin)
 
 
 def _status_sql(total: str) -> str:
@@ -123,9 +123,9 @@ FROM (SELECT ledger_id, category, count(*) AS entries, CAST(sum(amount) AS DECIM
 """
 
 
-def top_categories_per_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three categories each ledger spends most on."""
-    return L.top_categories(entries(spark, data_dir), TOP_K)
+def top_categories_per_ledger(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` categories each ledger spends most on."""
+    return L.top_categories(entries(spark, data_dir), k)
 
 
 TOP_CATEGORIES_PER_LEDGER_SQL = f"""
@@ -151,9 +151,9 @@ FROM expense_entries GROUP BY ALL
 """
 
 
-def current_month_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_month_total(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every ledger's spending in the month containing the ``as_of`` day."""
-    return L.month_total(entries(spark, data_dir), AS_OF)
+    return L.month_total(entries(spark, data_dir), as_of)
 
 
 CURRENT_MONTH_TOTAL_SQL = f"""
@@ -163,9 +163,10 @@ FROM expense_entries GROUP BY ledger_id
 """
 
 
-def budget_status_current_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_status_current_month(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                                budget=BUDGET, margin=MARGIN) -> DataFrame:
     """Each ledger's current-month status and alert sentence."""
-    return L.budget_check(entries(spark, data_dir), AS_OF, BUDGET, MARGIN).select(
+    return L.budget_check(entries(spark, data_dir), as_of, budget, margin).select(
         "ledger_id", "month", "total", "status", "message"
     )
 
@@ -176,9 +177,9 @@ SELECT ledger_id, month, total, status, {_message_sql('status', 'total')} AS mes
 """
 
 
-def budget_message(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_message(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, budget=BUDGET, margin=MARGIN) -> DataFrame:
     """The alert sentence the calculator prints, per ledger."""
-    return L.budget_check(entries(spark, data_dir), AS_OF, BUDGET, MARGIN).select("ledger_id", "status", "message")
+    return L.budget_check(entries(spark, data_dir), as_of, budget, margin).select("ledger_id", "status", "message")
 
 
 BUDGET_MESSAGE_SQL = f"""
@@ -216,9 +217,9 @@ SELECT ledger_id, session_id, amount, '₹' || CAST(amount AS VARCHAR) AS amount
 """
 
 
-def ledger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten entries of each ledger in a repeatable order."""
-    return L.preview(entries(spark, data_dir), PREVIEW_ROWS)
+def ledger_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` entries of each ledger in a repeatable order."""
+    return L.preview(entries(spark, data_dir), n)
 
 
 LEDGER_PREVIEW_SQL = f"""
@@ -291,9 +292,9 @@ FROM expense_entries GROUP BY ALL HAVING count(*) >= 2
 """
 
 
-def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven data-quality counts per ledger."""
-    return Q.ledger_checks(entries(spark, data_dir), AS_OF)
+def ledger_validation(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Seven data-quality counts per ledger; dates after ``as_of`` count as future."""
+    return Q.ledger_checks(entries(spark, data_dir), as_of)
 
 
 LEDGER_VALIDATION_SQL = f"""
@@ -366,7 +367,8 @@ FROM expense_entries GROUP BY ledger_id
 """
 
 
-def expense_calculator_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def expense_calculator_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           as_of: dt.date = AS_OF, budget=BUDGET, margin=MARGIN) -> DataFrame:
     """The calculator's run for every ledger.
 
     Writes monthly totals and category totals (Parquet) and one HTML report per
@@ -379,7 +381,7 @@ def expense_calculator_run(spark: SparkSession, data_dir: str, out_dir: str | No
     L.monthly_totals(e).write.mode("errorifexists").parquet(f"{out}/monthly_totals")
     L.rank_categories(L.category_totals(e)).write.mode("errorifexists").parquet(f"{out}/category_totals")
     write_html_reports(e, f"{out}/reports")
-    return L.calculator_summary(e, AS_OF, BUDGET, MARGIN)
+    return L.calculator_summary(e, as_of, budget, margin)
 
 
 EXPENSE_CALCULATOR_RUN_SQL = f"""
@@ -397,19 +399,21 @@ SELECT *, {_message_sql('status', 'month_total')} AS message FROM c
 """
 
 
-def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_spend_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                           history_months: int = 6, budget=BUDGET, margin=MARGIN) -> DataFrame:
     """Each ledger's forecast total for the month after the ``as_of`` month, with
     the budget status it would reach."""
     from tallyframe.operators.forecast import monthly_forecast
 
-    return monthly_forecast(entries(spark, data_dir), AS_OF, 6, BUDGET, MARGIN)
+    return monthly_forecast(entries(spark, data_dir), as_of, history_months, budget, margin)
 
 
-def budget_breach_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Early-month prediction of each ledger's end-of-month budget status."""
+def budget_breach_prediction(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                             baseline_months: int = 3, budget=BUDGET, margin=MARGIN) -> DataFrame:
+    """Early-month prediction (on day ``as_of``) of each ledger's end-of-month budget status."""
     from tallyframe.operators.forecast import breach_prediction
 
-    return breach_prediction(entries(spark, data_dir), AS_OF, 3, BUDGET, MARGIN)
+    return breach_prediction(entries(spark, data_dir), as_of, baseline_months, budget, margin)
 
 
 BACKTEST_FIRST = dt.date(2025, 6, 1)

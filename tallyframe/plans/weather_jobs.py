@@ -122,9 +122,9 @@ def enriched(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, o
     return W.enrich(cities, obs, on)
 
 
-def city_weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_weather_enrich(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The city list left-joined to one run's observations on the city name alone."""
-    return enriched(spark, data_dir)
+    return enriched(spark, data_dir, run_date)
 
 
 _RUN_OBS = _observations_sql(f"run_date = DATE '{RUN_DATE.isoformat()}'")
@@ -135,9 +135,9 @@ FROM cities c LEFT JOIN {_RUN_OBS} o ON c.city = o.city
 """
 
 
-def city_weather_enrich_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_weather_enrich_by_country(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The city list left-joined to one run's observations on city and country."""
-    return enriched(spark, data_dir, on=("city", "country"))
+    return enriched(spark, data_dir, run_date, on=("city", "country"))
 
 
 CITY_WEATHER_ENRICH_BY_COUNTRY_SQL = f"""
@@ -146,9 +146,9 @@ FROM cities c LEFT JOIN {_RUN_OBS} o ON c.city = o.city AND c.country IS NOT DIS
 """
 
 
-def country_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_weather_summary(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Per country: cities with weather in the run, mean and population-weighted temperature."""
-    return W.country_summary(enriched(spark, data_dir))
+    return W.country_summary(enriched(spark, data_dir, run_date))
 
 
 COUNTRY_WEATHER_SUMMARY_SQL = f"""
@@ -159,11 +159,12 @@ FROM ({CITY_WEATHER_ENRICH_SQL}) GROUP BY country
 """
 
 
-def cities_without_recent_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup pairs with no usable weather in the last week of runs."""
+def cities_without_recent_weather(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE,
+                                  days: int = RECENT_DAYS) -> DataFrame:
+    """Lookup pairs with no usable weather in the ``days`` runs up to ``as_of``."""
     requests = W.lookup_requests(cities_load(spark, data_dir))
     obs = W.observations(responses(spark, data_dir))
-    return W.last_observed(requests, obs, RUN_DATE, RECENT_DAYS)
+    return W.last_observed(requests, obs, as_of, days)
 
 
 CITIES_WITHOUT_RECENT_WEATHER_SQL = f"""

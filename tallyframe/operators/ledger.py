@@ -306,3 +306,16 @@ def category_shares(entries: DataFrame) -> DataFrame:
         "share",
         F.when(F.col("month_total") != 0, F.col("total").cast("double") / F.col("month_total").cast("double")),
     )
+
+
+def session_summary(entries: DataFrame) -> DataFrame:
+    """What each entry session appended: rows, exact total (null without
+    amounts), the span of entry dates and of append times."""
+    return entries.groupBy("ledger_id", "session_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        exact_sum().alias("total"),
+        F.min("entry_date").alias("first_entry_date"),
+        F.max("entry_date").alias("last_entry_date"),
+        F.min("entered_at").alias("first_entered_at"),
+        F.max("entered_at").alias("last_entered_at"),
+    )

@@ -461,3 +461,16 @@ WITH c AS (
 t AS (SELECT *, CAST(sum(total) OVER (PARTITION BY ledger_id, month) AS DECIMAL(28,2)) AS month_total FROM c)
 SELECT *, CASE WHEN month_total <> 0 THEN CAST(total AS DOUBLE) / CAST(month_total AS DOUBLE) END AS share FROM t
 """
+
+
+def ledger_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger and entry session: rows appended, their total and time spans."""
+    return L.session_summary(entries(spark, data_dir))
+
+
+LEDGER_SESSION_SUMMARY_SQL = """
+SELECT ledger_id, session_id, count(*) AS entries, CAST(sum(amount) AS DECIMAL(28,2)) AS total,
+       min(entry_date) AS first_entry_date, max(entry_date) AS last_entry_date,
+       min(entered_at) AS first_entered_at, max(entered_at) AS last_entered_at
+FROM expense_entries GROUP BY ALL
+"""

@@ -60,8 +60,9 @@ def number_within(
     )
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
-    # Small (groups + partitions rows) and recomputable from the checkpoint.
-    offsets = offsets.cache()
+    # Small (groups + partitions rows); checkpointed rather than cached, so a
+    # long-lived session does not accumulate cached tables.
+    offsets = offsets.checkpoint(eager=True)
     right_side = offsets
     if offsets.count() <= broadcast_row_limit:
         right_side = F.broadcast(offsets)

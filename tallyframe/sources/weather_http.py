@@ -116,7 +116,7 @@ def lookup_with_retries(requests: DataFrame, make_transport: Callable[[int], obj
     call_dir = f"{store.rstrip('/')}/call={uuid.uuid4().hex}"
     pending = requests.select("city", "country", "query")
     for attempt in range(1, max_attempts + 1):
-        path = f"{call_dir}/attempt={attempt}"
+        path = f"{call_dir}/round={attempt}"
         lookup(pending, make_transport, run_date, attempt, partitions, concurrency).write.mode("errorifexists").parquet(path)
         stored = spark.read.parquet(path)
         failed = with_payload(stored).where(F.col("reason").isNotNull()).select("city", "country")

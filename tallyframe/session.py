@@ -26,6 +26,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        # Local disks only: skip the checksum side file Hadoop's local file
+        # system writes next to every output file.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

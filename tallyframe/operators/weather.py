@@ -19,6 +19,13 @@ from tallyframe.functions.weather_json import parsed_body, payload_columns, reje
 from tallyframe.operators.keyed import latest_struct
 from tallyframe.operators.quality import normalize_key
 
+def exact_mean(c: str):
+    """Mean of a double column whose values carry at most ten decimals, summed
+    exactly as decimals so the result does not depend on the order rows are
+    added in (that is, on partitioning)."""
+    return F.sum(F.col(c).cast("decimal(20,10)")).cast("double") / F.count(c)
+
+
 RESPONSE_COLUMNS = ["city", "country", "run_date", "attempt", "status", "body", "error", "fetched_at"]
 PAIR = ["city", "country"]
 
@@ -134,7 +141,7 @@ def country_summary(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("country").agg(
         F.count(F.lit(1)).alias("city_rows"),
         F.count("temperature").alias("with_weather"),
-        F.avg("temperature").alias("mean_temp"),
+        exact_mean("temperature").alias("mean_temp"),
         (
             F.sum(F.when(weighted, F.col("population") * F.col("temperature")))
             / F.sum(F.when(weighted, F.col("population")))
@@ -211,7 +218,7 @@ def monthly_temperature_stats(history: DataFrame) -> DataFrame:
         F.count("temperature").alias("observations"),
         F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"),
-        F.avg("temperature").alias("avg_temp"),
+        exact_mean("temperature").alias("avg_temp"),
     )
 
 

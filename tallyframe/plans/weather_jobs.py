@@ -152,7 +152,8 @@ def country_weather_summary(spark: SparkSession, data_dir: str, run_date: dt.dat
 
 
 COUNTRY_WEATHER_SUMMARY_SQL = f"""
-SELECT country, count(*) AS city_rows, count(temperature) AS with_weather, avg(temperature) AS mean_temp,
+SELECT country, count(*) AS city_rows, count(temperature) AS with_weather,
+       CAST(sum(CAST(temperature AS DECIMAL(20,10))) AS DOUBLE) / count(temperature) AS mean_temp,
        sum(CASE WHEN temperature IS NOT NULL AND population > 0 THEN population * temperature END)
        / sum(CASE WHEN temperature IS NOT NULL AND population > 0 THEN population END) AS weighted_temp
 FROM ({CITY_WEATHER_ENRICH_SQL}) GROUP BY country
@@ -250,7 +251,7 @@ def city_temperature_monthly_stats(spark: SparkSession, data_dir: str) -> DataFr
 CITY_TEMPERATURE_MONTHLY_STATS_SQL = """
 SELECT city, country, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month,
        count(temperature) AS observations, min(temperature) AS min_temp, max(temperature) AS max_temp,
-       avg(temperature) AS avg_temp
+       CAST(sum(CAST(temperature AS DECIMAL(20,10))) AS DOUBLE) / count(temperature) AS avg_temp
 FROM (SELECT DISTINCT * FROM city_weather) GROUP BY ALL
 """
 

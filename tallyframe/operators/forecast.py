@@ -36,11 +36,12 @@ def monthly_forecast(entries: DataFrame, as_of: dt.date, history_months: int = 6
     first = _add_months(target, -n)
     month = F.trunc("entry_date", "month")
     in_window = (F.col("entry_date") >= F.lit(first)) & (F.col("entry_date") < F.lit(target))
-    x = F.months_between(month, F.lit(first)).cast("int")
-    y = F.col("amount").cast("double")
+    x = (F.year(month) * 12 + F.month(month)) - F.lit(first.year * 12 + first.month)
+    y = F.col("amount")
+    # Exact decimal sums, converted once: the fit does not depend on partitioning.
     agg = entries.groupBy("ledger_id").agg(
-        F.coalesce(F.sum(F.when(in_window, y)), F.lit(0.0)).alias("_sy"),
-        F.coalesce(F.sum(F.when(in_window, x * y)), F.lit(0.0)).alias("_sxy"),
+        F.coalesce(F.sum(F.when(in_window, y)), F.lit(0)).cast("double").alias("_sy"),
+        F.coalesce(F.sum(F.when(in_window, x * y)), F.lit(0)).cast("double").alias("_sxy"),
         F.count(F.when(in_window & F.col("amount").isNotNull(), 1)).alias("_entries"),
     )
     sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6

@@ -474,3 +474,57 @@ SELECT ledger_id, session_id, count(*) AS entries, CAST(sum(amount) AS DECIMAL(2
        min(entered_at) AS first_entered_at, max(entered_at) AS last_entered_at
 FROM expense_entries GROUP BY ALL
 """
+
+
+def _forecast_sql(as_of: dt.date, n: int) -> str:
+    from tallyframe.operators.forecast import _add_months
+
+    target = next_month(month_of(as_of))
+    first = _add_months(target, -n)
+    sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    window = f"entry_date >= DATE '{first.isoformat()}' AND entry_date < DATE '{target.isoformat()}'"
+    x = f"(year(entry_date) * 12 + month(entry_date) - {first.year * 12 + first.month})"
+    slope = f"(({n} * sxy - {sx!r} * sy) / {n * sxx - sx * sx!r})"
+    intercept = f"((sy - {slope} * {sx!r}) / {n})"
+    return f"""
+WITH a AS (
+  SELECT ledger_id,
+         CAST(coalesce(sum(amount) FILTER (WHERE {window}), 0) AS DOUBLE) AS sy,
+         CAST(coalesce(sum({x} * amount) FILTER (WHERE {window}), 0) AS DOUBLE) AS sxy,
+         count(amount) FILTER (WHERE {window}) AS history_entries
+  FROM expense_entries GROUP BY ledger_id),
+f AS (
+  SELECT ledger_id, DATE '{target.isoformat()}' AS month, {n} AS history_months, history_entries,
+         sy / {n} AS recent_average, {slope} AS trend, greatest({intercept} + {slope} * {n}, 0.0) AS forecast
+  FROM a)
+SELECT *, {_status_sql('CAST(forecast AS DECIMAL(38,2))')} AS status FROM f
+"""
+
+
+MONTHLY_SPEND_FORECAST_SQL = _forecast_sql(AS_OF, 6)
+
+
+def _prediction_sql(as_of: dt.date, baseline_months: int) -> str:
+    import calendar
+
+    from tallyframe.operators.forecast import _add_months
+
+    start = month_of(as_of)
+    days = calendar.monthrange(as_of.year, as_of.month)[1]
+    remaining = (days - as_of.day) / days
+    base_start = _add_months(start, -baseline_months)
+    return f"""
+WITH a AS (
+  SELECT ledger_id,
+         CAST(coalesce(sum(amount) FILTER (WHERE entry_date >= DATE '{start.isoformat()}' AND entry_date <= DATE '{as_of.isoformat()}'), 0) AS DECIMAL(28,2)) AS spent_to_date,
+         CAST(coalesce(sum(amount) FILTER (WHERE entry_date >= DATE '{base_start.isoformat()}' AND entry_date < DATE '{start.isoformat()}'), 0) AS DOUBLE) / {baseline_months} AS baseline
+  FROM expense_entries GROUP BY ledger_id),
+p AS (
+  SELECT ledger_id, DATE '{start.isoformat()}' AS month, DATE '{as_of.isoformat()}' AS as_of, spent_to_date, baseline,
+         CAST(spent_to_date AS DOUBLE) + {remaining!r} * baseline AS projected_total
+  FROM a)
+SELECT *, {_status_sql('CAST(projected_total AS DECIMAL(38,2))')} AS predicted_status FROM p
+"""
+
+
+BUDGET_BREACH_PREDICTION_SQL = _prediction_sql(AS_OF, 3)

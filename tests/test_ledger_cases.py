@@ -128,3 +128,25 @@ def test_spelling_variants(spark):
     df = spark.createDataFrame([(1, D("1.00"), c) for c in cats], "ledger_id long, amount decimal(18,2), category string")
     got = sorted((r.canonical, r.variant) for r in Q.spelling_variants(df).collect())
     assert got == [("café", " Café"), ("café", "café"), ("café", "café")]
+
+
+def test_html_report_document_in_order(spark, tmp_path):
+    from tallyframe.sources.reports import HTML_HEAD, HTML_TAIL, write_html_reports
+    from tests.files import ledger_file_lines
+
+    rows = [
+        (3, D("5.00"), "<b>R&D</b>", dt.date(2025, 2, 1)),
+        (3, D("-1.50"), "tea 'n' \"cake\"", dt.date(2025, 1, 1)),
+        (3, None, None, None),
+        (3, D("2.00"), "tea 'n' \"cake\"", dt.date(2025, 1, 1)),
+    ]
+    entries = spark.createDataFrame([(*r, 1, T0) for r in rows], EXPENSE_ENTRIES)
+    path = str(tmp_path / "reports")
+    write_html_reports(entries, path)
+    assert ledger_file_lines(spark, path, 3) == HTML_HEAD + [
+        "<tr><td></td><td></td><td></td></tr>",
+        "<tr><td>tea &#39;n&#39; &quot;cake&quot;</td><td>₹-1.50</td><td>2025-01-01</td></tr>",
+        "<tr><td>tea &#39;n&#39; &quot;cake&quot;</td><td>₹2.00</td><td>2025-01-01</td></tr>",
+        "<tr><td>&lt;b&gt;R&amp;D&lt;/b&gt;</td><td>₹5.00</td><td>2025-02-01</td></tr>",
+        "<tr><td>Total</td><td>₹5.50</td><td></td></tr>",
+    ] + HTML_TAIL

@@ -131,3 +131,13 @@ def test_daily_job_from_csv_with_lookups(spark):
     assert sorted((r.city, r.temperature) for r in rows if r.temperature is not None) == [("Lima", 10.0), ("Oslo", 10.0), ("Oslo", 10.0)]
     again = daily_job(spark, f"{root}/cities.csv", f"{root}/responses", f"{root}/history", run, AS_OF)
     assert again.count() == 4 and spark.read.parquet(f"{root}/history").count() == 8
+
+
+def test_history_dedup_is_idempotent(spark, sf):
+    from tallyframe.operators.weather import last_load_per_day
+    from tallyframe.sources.tables import read_table
+
+    once = last_load_per_day(read_table(spark, sf, "city_weather"))
+    twice = last_load_per_day(once)
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+    assert once.count() < read_table(spark, sf, "city_weather").count()

@@ -89,3 +89,16 @@ def test_strict_ingest_ignores_a_redelivery_with_extra_lines(spark):
     delivery(second, BASE + dt.timedelta(hours=1)).write.mode("append").parquet(inbox)
     LS.ingest_lines(spark, inbox, f"{root}/out", f"{root}/ck", strict_first_delivery=True)
     assert [(r.line_no, r.amount) for r in LS.ingested_ledger(spark, f"{root}/out").collect()] == [(2, D("1.00"))]
+
+
+def test_replayed_batch_is_read_once(spark):
+    from tallyframe.streaming.common import batch_writer, read_batches
+
+    root = tempfile.mkdtemp(prefix="tallyframe-replay-") + "/out"
+    batch = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
+    write = batch_writer({root: lambda b: b})
+    write(batch, 0)
+    write(batch, 0)  # the same batch again, as after a failure before the commit
+    write(batch.where("k = 2"), 1)
+    rows = sorted((r.batch_id, r.k, r.v) for r in read_batches(spark, root, batch.schema).collect())
+    assert rows == [(0, 1, "a"), (0, 1, "a"), (0, 2, "b"), (1, 2, "b")]

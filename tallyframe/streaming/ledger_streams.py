@@ -45,7 +45,8 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, strict_first_delivery: bool = False) -> None:
+                 max_files_per_trigger: int | None = None, strict_first_delivery: bool = False,
+                 state_partitions: int | None = None) -> None:
     """Ingest ledger CSV lines as their files arrive.
 
     Deliveries arrive in ``arrived_at`` order.  By default each (file name,
@@ -66,7 +67,7 @@ def ingest_lines(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
         f"{out_dir}/ledger": I.valid_rows,
         f"{out_dir}/quarantine": I.rejected_rows,
     })
-    run(parsed, write, checkpoint, "append")
+    run(parsed, write, checkpoint, "append", state_partitions)
 
 
 def ingested_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def budget_status_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
                           budget=DEFAULT_BUDGET, margin=DEFAULT_MARGIN,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
     """Keep monthly totals per ledger and emit, per batch, the months it changed
     with their new total and budget status.  No watermark: a back-dated entry
     of any age updates its month, and the state is one row per ledger-month."""
@@ -95,7 +96,7 @@ def budget_status_updates(spark: SparkSession, inbox: str, out_dir: str, checkpo
     def project(batch: DataFrame) -> DataFrame:
         return batch.withColumn("status", budget_status("total", budget, margin))
 
-    run(totals, batch_writer({out_dir: project}), checkpoint, "update")
+    run(totals, batch_writer({out_dir: project}), checkpoint, "update", state_partitions)
 
 
 def budget_status_state(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -104,13 +105,13 @@ def budget_status_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def category_total_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
     """Keep per-ledger category totals; each batch emits only the groups it changed."""
     entries = read_stream(spark, inbox, EXPENSE_ENTRIES, max_files_per_trigger)
     totals = entries.groupBy("ledger_id", "category").agg(
         F.count(F.lit(1)).alias("entries"), exact_sum().alias("total")
     )
-    run(totals, batch_writer({out_dir: lambda b: b}), checkpoint, "update")
+    run(totals, batch_writer({out_dir: lambda b: b}), checkpoint, "update", state_partitions)
 
 
 def category_totals_state(spark: SparkSession, out_dir: str) -> DataFrame:

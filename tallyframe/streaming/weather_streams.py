@@ -12,7 +12,7 @@ from tallyframe.streaming.common import batch_writer, latest_state, read_batches
 
 
 def observation_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
     """Observations per run, city and country, kept current as responses arrive.
 
     A late-stored response updates its own run; the highest attempt, then the
@@ -23,11 +23,13 @@ def observation_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoin
         F.max(F.struct("attempt", "fetched_at", "temperature", "weather_description")).alias("_b")
     )
     obs = best.select("run_date", "city", "country", "_b.temperature", "_b.weather_description")
-    run(obs, batch_writer({f"{out_dir}/observations": lambda b: b}), f"{checkpoint}/observations", "update")
+    run(obs, batch_writer({f"{out_dir}/observations": lambda b: b}), f"{checkpoint}/observations", "update",
+        state_partitions)
 
     rejected = W.with_payload(responses.dropDuplicates(W.RESPONSE_COLUMNS)).where(F.col("reason").isNotNull())
     quarantine = rejected.select("run_date", "city", "country", "attempt", "status", "fetched_at", "reason")
-    run(quarantine, batch_writer({f"{out_dir}/quarantine": lambda b: b}), f"{checkpoint}/quarantine", "append")
+    run(quarantine, batch_writer({f"{out_dir}/quarantine": lambda b: b}), f"{checkpoint}/quarantine", "append",
+        state_partitions)
 
 
 def observation_state(spark: SparkSession, out_dir: str) -> DataFrame:

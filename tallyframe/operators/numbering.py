@@ -48,8 +48,10 @@ def number_within(
     order_cols = list(order_cols or [])
     keys = [F.col(c).asc_nulls_first() for c in [*group_cols, *order_cols]]
     if order_cols:
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        arranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        # Without an explicit count, adaptive execution may merge neighbouring
+        # ranges of a small input; ranges stay contiguous either way.
+        ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+        arranged = ranged.sortWithinPartitions(*keys)
     else:
         arranged = df.sortWithinPartitions(*keys)
     checkpoint_root(spark)

@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_missing_path(exc: Exception) -> bool:
+    """Whether a Spark error says the input path does not exist."""
+    return isinstance(exc, AnalysisException) and ("PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Any CSV file or folder with a header line, column types inferred.
 
@@ -25,7 +30,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.csv(path, header=True, inferSchema=True)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if is_missing_path(exc):
             raise FileNotFoundError(path) from exc
         raise
 

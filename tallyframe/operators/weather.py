@@ -241,12 +241,16 @@ def rerun_days(history: DataFrame) -> DataFrame:
     return per_day.where(F.col("loads") >= 2)
 
 
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
 def last_load_per_day(history: DataFrame) -> DataFrame:
     """Keep only rows of each UTC day's last load (repeated rows included).
 
-    The per-day maximum is a tiny table (one row per day), joined back with a
-    broadcast hint whose size is bounded by the number of days."""
+    The per-day maximum has one row per day of history; it is counted and
+    broadcast when within ``BROADCAST_ROW_LIMIT`` rows, else joined by a shuffle."""
     day = utc_date("created_at")
     last = history.groupBy(day.alias("_day")).agg(F.max("created_at").alias("_last"))
-    joined = history.join(F.broadcast(last), (day == F.col("_day")) & (F.col("created_at") == F.col("_last")))
+    side = F.broadcast(last) if last.count() <= BROADCAST_ROW_LIMIT else last
+    joined = history.join(side, (day == F.col("_day")) & (F.col("created_at") == F.col("_last")))
     return joined.select(*history.columns)

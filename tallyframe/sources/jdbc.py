@@ -32,3 +32,18 @@ def deliver(df: DataFrame, table: str, url: str, properties: dict[str, str]) ->
 
 def read_back(spark: SparkSession, table: str, url: str, properties: dict[str, str]) -> DataFrame:
     return spark.read.jdbc(url, table, properties=properties)
+
+
+def deliver_snapshot(snapshot: DataFrame, table: str, url: str, properties: dict[str, str], as_of) -> DataFrame:
+    """Deliver one enriched snapshot to the database's history table.
+
+    The rows are put in history column order with ``created_at = as_of`` and
+    checked against the history's column-length limits before anything is
+    sent (databases whose Spark dialect maps strings to CLOB would not refuse
+    them).  Returns the rows delivered."""
+    from tallyframe.sources.history import check_lengths, stamped
+
+    rows = stamped(snapshot, as_of)
+    check_lengths(rows)
+    deliver(rows, table, url, properties)
+    return rows

@@ -141,3 +141,14 @@ def test_history_dedup_is_idempotent(spark, sf):
     twice = last_load_per_day(once)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
     assert once.count() < read_table(spark, sf, "city_weather").count()
+
+
+def test_jdbc_snapshot_refuses_over_long_values(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    good = spark.createDataFrame([("Oslo", "NO", 1)], CITIES)
+    jdbc.deliver_snapshot(good, "city_weather", url, props, AS_OF)
+    with pytest.raises(LengthLimitError):
+        jdbc.deliver_snapshot(spark.createDataFrame([("x" * 101, "NO", 1)], CITIES), "city_weather", url, props, AS_OF)
+    back = jdbc.read_back(spark, "city_weather", url, props).collect()
+    assert len(back) == 1

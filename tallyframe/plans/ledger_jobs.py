@@ -109,10 +109,10 @@ FROM m ORDER BY ledger_id, month NULLS FIRST
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending per exact category text per ledger, ranked largest first."""
-    return L.rank_categories(L.category_totals(entries(spark, data_dir))).select(
-        "ledger_id", "category", "entries", "total", "rank"
-    )
+    """Spending per exact category text per ledger, ranked largest first (rows
+    sorted by ledger and rank; the sort runs on aggregated rows)."""
+    ranked = L.rank_categories(L.category_totals(entries(spark, data_dir)))
+    return ranked.select("ledger_id", "category", "entries", "total", "rank").orderBy("ledger_id", "rank")
 
 
 CATEGORY_TOTALS_SQL = """
@@ -124,8 +124,8 @@ FROM (SELECT ledger_id, category, count(*) AS entries, CAST(sum(amount) AS DECIM
 
 
 def top_categories_per_ledger(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The ``k`` categories each ledger spends most on."""
-    return L.top_categories(entries(spark, data_dir), k)
+    """The ``k`` categories each ledger spends most on, by ledger and rank."""
+    return L.top_categories(entries(spark, data_dir), k).orderBy("ledger_id", "rank")
 
 
 TOP_CATEGORIES_PER_LEDGER_SQL = f"""
@@ -218,8 +218,8 @@ SELECT ledger_id, session_id, amount, '₹' || CAST(amount AS VARCHAR) AS amount
 
 
 def ledger_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``n`` entries of each ledger in a repeatable order."""
-    return L.preview(entries(spark, data_dir), n)
+    """The first ``n`` entries of each ledger in a repeatable order, by ledger and position."""
+    return L.preview(entries(spark, data_dir), n).orderBy("ledger_id", "pos")
 
 
 LEDGER_PREVIEW_SQL = f"""

@@ -32,7 +32,7 @@ def test_budget_check_reads_three_columns_in_one_aggregation(spark, sf):
 
 def test_preview_limits_each_ledger_before_the_shuffle(spark, sf):
     p = plan(ledger_jobs.ledger_preview(spark, sf))
-    exchange = p.index("Exchange")
+    exchange = p.index("Exchange hashpartitioning(ledger_id")
     assert "WindowGroupLimit" in p[exchange:], p
 
 

@@ -31,8 +31,11 @@ def cities_load(spark: SparkSession, data_dir: str) -> DataFrame:
     without a city column.  'NA' stays a country code."""
     raw = read_table(spark, data_dir, "cities")
     Q.require_columns(raw, ["city"], "city list")
-    cities = raw.select(*[F.col(f.name).cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CITIES.fields])
-    return Q.require_rows(cities, "city list")
+    columns = [
+        F.col(f.name).cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in CITIES.fields
+    ]
+    return Q.require_rows(raw.select(*columns), "city list")
 
 
 CITIES_LOAD_SQL = "SELECT city, country, population FROM cities"

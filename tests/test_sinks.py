@@ -152,3 +152,20 @@ def test_jdbc_snapshot_refuses_over_long_values(spark):
         jdbc.deliver_snapshot(spark.createDataFrame([("x" * 101, "NO", 1)], CITIES), "city_weather", url, props, AS_OF)
     back = jdbc.read_back(spark, "city_weather", url, props).collect()
     assert len(back) == 1
+
+
+def test_calculator_runs_write_new_versions(spark):
+    import os
+
+    from tallyframe.plans import ledger_jobs
+
+    root = tempfile.mkdtemp(prefix="tallyframe-calc-")
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = sorted(map(tuple, ledger_jobs.expense_calculator_run(spark, data, root).collect()), key=repr)
+    ledger_jobs.expense_calculator_run(spark, data, root).count()
+    versions = sorted(os.listdir(root))
+    assert versions == ["v=00000001", "v=00000002"]
+    for v in versions:
+        assert sorted(os.listdir(f"{root}/{v}")) == ["category_totals", "monthly_totals", "reports"]
+    reports = [d for d in os.listdir(f"{root}/v=00000001/reports") if d.startswith("ledger_id=")]
+    assert len(reports) == len(first)

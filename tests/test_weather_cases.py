@@ -92,3 +92,28 @@ def test_lookup_requests_are_distinct_pairs(spark):
     rows = [("Oslo", "NO", 1), ("Oslo", "NO", 1), ("Oslo ", "NO", 1), ("Lima", None, 1), (None, "XX", 1)]
     got = {(r.city, r.country, r.query) for r in W.lookup_requests(spark.createDataFrame(rows, CITIES)).collect()}
     assert got == {("Oslo", "NO", "Oslo,NO"), ("Oslo ", "NO", "Oslo ,NO"), ("Lima", None, "Lima")}
+
+
+def test_failure_rates_and_run_counts(spark):
+    ok = '{"main":{"temp":1},"weather":[{"description":"x"}]}'
+    # Made-up lookups of one run: Paris in two countries, a retried failure that
+    # recovers, and a city that never answers.
+    rows = [
+        ("Paris", "FR", RUN, 1, 200, ok, None, AT),
+        ("Paris", "US", RUN, 1, 200, ok, None, AT),
+        ("Lima", "PE", RUN, 1, None, None, "Timeout", AT),
+        ("Lima", "PE", RUN, 2, 200, ok, None, AT),
+        ("Quito", "EC", RUN, 1, 500, "oops", None, AT),
+        ("Quito", "EC", RUN, 2, 500, "oops", None, AT),
+    ]
+    responses = spark.createDataFrame(rows, RESPONSES)
+    cities = spark.createDataFrame(
+        [("Paris", "FR", 1), ("Paris", "FR", 1), ("Lima", "PE", 2), ("Quito", "EC", 3), (None, "XX", 4)], CITIES
+    )
+    r = W.failure_rates(responses).first()
+    assert (r.pairs, r.retried, r.observed, r.failed) == (4, 2, 3, 1)
+    assert r.failure_rate == pytest.approx(0.25)
+    c = W.run_counts(cities, responses).first()
+    # Each Paris row matches both Paris observations: 2 x 2 rows, plus Lima, Quito and the null city.
+    assert (c.cities_rows, c.lookups, c.observations, c.rejected, c.joined_rows, c.with_weather) == (5, 4, 3, 3, 7, 5)
+    assert W.enrich(cities, W.observations(responses)).count() == 7

@@ -17,7 +17,7 @@ from tallyframe.operators.keyed import latest_per_key, upsert_replace
 from tallyframe.operators import weather as W
 from tallyframe.schemas import CITIES
 from tallyframe.session import work_dir
-from tallyframe.sources.history import append_history
+from tallyframe.sources.history import append_history, check_lengths, stamped
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.versioned import VersionedTable
 
@@ -364,8 +364,9 @@ def city_weather_daily_run(
     path = history_path or work_dir(spark, "city_weather_history")
     cities = cities_load(spark, data_dir)
     resp = responses(spark, data_dir).where(F.col("run_date") == F.lit(run_date))
-    W.rejects(resp).write.mode("append").parquet(f"{path}_rejects/run_date={run_date.isoformat()}")
     snapshot = W.enrich(cities, W.observations(resp))
+    check_lengths(stamped(snapshot, as_of))  # fail before writing anything
+    W.rejects(resp).write.mode("append").parquet(f"{path}_rejects/run_date={run_date.isoformat()}")
     append_history(snapshot, path, as_of)
     return spark.read.parquet(path).where(F.col("created_at") == F.lit(as_of))
 
@@ -403,6 +404,8 @@ def daily_job(
     if make_transport is not None:
         lookup_with_retries(W.lookup_requests(cities), make_transport, run_date, responses_store, max_attempts)
     stored = spark.read.parquet(responses_store).where(F.col("run_date") == F.lit(run_date))
-    W.rejects(stored).write.mode("append").parquet(f"{history_path}_rejects/run_date={run_date.isoformat()}")
     snapshot = W.enrich(cities, W.observations(stored))
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    check_lengths(stamped(snapshot, as_of))  # fail before writing anything
+    W.rejects(stored).write.mode("append").parquet(f"{history_path}_rejects/run_date={run_date.isoformat()}")
     return append_history(snapshot, history_path, as_of)

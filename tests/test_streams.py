@@ -102,3 +102,33 @@ def test_replayed_batch_is_read_once(spark):
     write(batch.where("k = 2"), 1)
     rows = sorted((r.batch_id, r.k, r.v) for r in read_batches(spark, root, batch.schema).collect())
     assert rows == [(0, 1, "a"), (0, 1, "a"), (0, 2, "b"), (1, 2, "b")]
+
+
+def test_weather_observation_stream_handles_late_and_repeated_responses(spark):
+    from tallyframe.operators import weather as W
+    from tallyframe.schemas import RESPONSES
+    from tallyframe.streaming import weather_streams as WS
+
+    ok = '{{"main":{{"temp":{t}}},"weather":[{{"description":"{d}"}}]}}'
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    # Made-up stored responses: a failure then its retry stored a day late.
+    early = [
+        ("Oslo", "NO", d1, 1, None, None, "Timeout", BASE),
+        ("Lima", "PE", d1, 1, 200, ok.format(t=20, d="sun"), None, BASE),
+        ("Lima", "PE", d2, 1, 200, ok.format(t=21, d="sun"), None, BASE + dt.timedelta(days=1)),
+    ]
+    late = [
+        ("Oslo", "NO", d1, 2, 200, ok.format(t=-4, d="snow"), None, BASE + dt.timedelta(days=1, hours=2)),
+        ("Lima", "PE", d1, 1, 200, ok.format(t=20, d="sun"), None, BASE),
+    ]
+    root = tempfile.mkdtemp(prefix="tallyframe-wstream-")
+    inbox = f"{root}/inbox"
+    spark.createDataFrame(early, RESPONSES).write.mode("append").parquet(inbox)
+    WS.observation_updates(spark, inbox, f"{root}/out", f"{root}/ck")
+    spark.createDataFrame(late, RESPONSES).write.mode("append").parquet(inbox)
+    WS.observation_updates(spark, inbox, f"{root}/out", f"{root}/ck")
+    stream = sorted(tuple(r) for r in WS.observation_state(spark, f"{root}/out").collect())
+    batch = sorted(tuple(r) for r in W.observations(spark.createDataFrame(early + late, RESPONSES)).collect())
+    assert stream == batch
+    assert (d1, "Oslo", "NO", -4.0, "snow") in stream
+    assert len(WS.observation_quarantine(spark, f"{root}/out").collect()) == 1

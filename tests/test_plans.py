@@ -47,3 +47,11 @@ def test_weather_and_ledger_jobs_stay_in_the_jvm(spark, sf):
                 ledger_jobs.monthly_budget_status, ledger_jobs.ledger_validation, ledger_jobs.category_totals):
         p = plan(job(spark, sf))
         assert not any(n in p for n in PYTHON_NODES), job.__name__
+
+
+def test_numbering_uses_no_window_over_rows(spark, sf):
+    from tallyframe.operators.numbering import number_within
+
+    rows = read_table(spark, sf, "expense_entries").select("ledger_id", "entry_date", "category", "amount")
+    p = plan(number_within(rows, ["ledger_id"], ["entry_date", "category", "amount"]))
+    assert "Window " not in p and "WindowGroupLimit" not in p, p

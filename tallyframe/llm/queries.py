@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import byte_bpe, fingerprints, language, licenses, mixing, neighbours, quality
+from tallyframe.llm import byte_bpe, fingerprints, language, licenses, mixing, neighbours, quality, shingle_join
 from tallyframe.llm.labelled import fold
 
 #: How the byte-level vocabularies split a text before encoding.
@@ -56,6 +56,11 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return byte_bpe.encode_documents(_table(spark, data_dir, "documents"), ranks, SPLIT_PATTERN, with_ids=False)
 
 
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by five-word shingles in common."""
+    return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")

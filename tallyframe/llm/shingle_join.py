@@ -32,6 +32,9 @@ ALIKE = 75
 #: Counters for the frequency of shingles, as a power of two.  They only decide the
 #: order, so shared counters cost time, never a link.
 COUNTER_BITS = 21
+#: Documents with a shingle in common up to which each is checked for a possible partner
+#: as soon as they meet; larger groups pass that check as a whole.
+SMALL_GROUP = 256
 #: Documents up to which the list of those to read again is broadcast.
 BROADCAST_ROWS = 2_000_000
 
@@ -149,13 +152,44 @@ def _shared_prefixes(docs: DataFrame, frequencies: np.ndarray, alike: int) -> Da
         new = np.ones(len(rows), bool)
         new[1:] = (rows["token"][1:] != rows["token"][:-1]) | (rows["node"][1:] != rows["node"][:-1])
         rows = rows[new]
-        same = rows["token"][1:] == rows["token"][:-1]
-        rows = rows[np.append(same, False) | np.append(False, same)]
-        return pd.DataFrame({"token": rows["token"].view(np.int64), "node": rows["node"],
-                             "size": rows["size"].astype(np.int64), "place": rows["place"].astype(np.int64)})
+        rows = rows[_with_partner(rows, alike)]
+        hubs = _hubs(rows)
+        return pd.DataFrame({"token": rows["token"].view(np.int64), "node": rows["node"], "hub": rows["node"][hubs],
+                             "size": rows["size"].astype(np.int64), "place": rows["place"].astype(np.int64),
+                             "hub_size": rows["size"][hubs].astype(np.int64), "hub_place": rows["place"][hubs].astype(np.int64)})
 
     sent = docs.select("text").mapInArrow(prefixes, "range long, rows binary")
-    return sent.groupBy("range").applyInPandas(common, "token long, node long, size long, place long")
+    return sent.groupBy("range").applyInPandas(
+        common, "token long, node long, hub long, size long, place long, hub_size long, hub_place long")
+
+
+def _with_partner(rows: np.ndarray, alike: int) -> np.ndarray:
+    """Which rows, ordered by token, have another of the same token that they may link with
+    (by the filters of :func:`_may_link`); in a large group all of them."""
+    tokens, sizes = rows["token"], rows["size"].astype(np.int64)
+    rest = sizes - rows["place"]
+    found = np.zeros(len(rows), bool)
+    first = np.arange(len(rows))
+    for step in range(1, SMALL_GROUP + 1):
+        first = first[first + step < len(rows)]
+        first = first[tokens[first] == tokens[first + step]]
+        if not len(first):
+            break
+        other = first + step
+        if step == SMALL_GROUP:
+            found[np.isin(tokens, tokens[first])] = True
+        most = np.minimum(rest[first], rest[other]) * (100 + alike)
+        both = first[most >= alike * (sizes[first] + sizes[other])]
+        found[both] = found[both + step] = True
+    return found
+
+
+def _hubs(rows: np.ndarray) -> np.ndarray:
+    """For each row the row of its token's hub.  What a copy adds to its original is rare and
+    comes first, so a shared shingle comes earliest in the set with fewest additions."""
+    order = np.lexsort((rows["node"], rows["place"], rows["token"]))
+    starts = np.flatnonzero(np.diff(rows["token"][order], prepend=~rows["token"][order][:1]))
+    return np.repeat(order[starts], np.diff(starts, append=len(rows)))
 
 
 def _packed(rows: np.ndarray) -> bytes:
@@ -227,15 +261,22 @@ def _long_enough(a: Column, b: Column, alike: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * alike
 
 
+def _may_link(one: dict[str, Column], other: dict[str, Column], alike: int) -> Column:
+    """Positional filter for two documents at a prefix shingle that both have.
+
+    In common are at most this one and what follows it in either, if it is their first.
+    Similar sets pass at their first common shingle, so others need not pass."""
+    most = F.least(one["size"] - one["place"], other["size"] - other["place"])
+    return most * (100 + alike) >= alike * (one["size"] + other["size"])
+
+
 def _with_hubs(shared: DataFrame, alike: int) -> DataFrame:
-    """Pairs of each document with the hub of each of its shared shingles: the document with
-    most shared shingles for its size, probably the one that others were copied from."""
-    weight = shared.groupBy("node").agg((F.count(F.lit(1)) / F.max("size")).alias("weight"))
-    rated = shared.join(weight, "node")
-    hubs = rated.groupBy("token").agg(F.max(F.struct("weight", "node", "size")).alias("hub"))
-    pairs = shared.join(hubs, "token").where(F.col("node") != F.col("hub.node"))
-    pairs = pairs.where(_long_enough(F.col("size"), F.col("hub.size"), alike))
-    return pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+    """Pairs of each document with the hubs of its shared shingles."""
+    own = {c: F.col(c) for c in ("size", "place")}
+    hub = {c: F.col(f"hub_{c}") for c in ("size", "place")}
+    pairs = shared.where((F.col("node") != F.col("hub")) & _long_enough(own["size"], hub["size"], alike))
+    pairs = pairs.where(_may_link(own, hub, alike))
+    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
 def _across(shared: DataFrame, groups: DataFrame, alike: int) -> DataFrame:
@@ -243,36 +284,22 @@ def _across(shared: DataFrame, groups: DataFrame, alike: int) -> DataFrame:
 
     For each shingle, the documents outside its largest component meet all others, so a
     large component is never paired with itself."""
-    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = shared.select("token", "node", "size", "place").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     by_group = placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("rows"))
     largest = by_group.groupBy("token").agg(
         F.max(F.struct("rows", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").drop("groups")
     open_ = placed.join(largest, "token")
-    left = open_.where("component <> main").select("token", *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "place", "component")))
-    right = open_.select("token", "main", *(F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "component")))
+    columns = ["node", "size", "place", "component"]
+    left = open_.where("component <> main").select("token", *(F.col(c).alias(f"{c}_a") for c in columns))
+    right = open_.select("token", "main", *(F.col(c).alias(f"{c}_b") for c in columns))
     once = (F.col("component_b") == F.col("main")) | (F.col("component_a") < F.col("component_b"))
-    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    most = F.least("place_a", "place_b") + rest  # of shingles in common, given this one
-    needed = alike * (F.col("size_a") + F.col("size_b"))
+    one, other = ({c: F.col(f"{c}_{side}") for c in columns} for side in "ab")
     pairs = left.join(right, "token").where(
         (F.col("component_a") != F.col("component_b")) & once
-        & _long_enough(F.col("size_a"), F.col("size_b"), alike) & (most * (100 + alike) >= needed)
-    )
-    ordered = F.col("node_a") < F.col("node_b")
-    ends = pairs.select(
-        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), needed.alias("needed"),
-        F.when(ordered, F.col("place_a")).otherwise(F.col("place_b")).alias("place_a"),
-        F.when(ordered, F.col("place_b")).otherwise(F.col("place_a")).alias("place_b"),
-        F.when(ordered, F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
-        F.when(ordered, F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"),
-    )
-    # Positional filter: prefix shingles in common, and at most what follows the last of them.
-    together = ends.groupBy("a", "b", "needed", "size_a", "size_b").agg(
-        F.count(F.lit(1)).alias("found"), F.max("place_a").alias("place_a"), F.max("place_b").alias("place_b")
+        & _long_enough(one["size"], other["size"], alike) & _may_link(one, other, alike)
     )
-    most = F.col("found") + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) - 1
-    return together.where(most * (100 + alike) >= F.col("needed")).select("a", "b")
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, alike: int = ALIKE) -> DataFrame:

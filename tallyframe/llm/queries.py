@@ -10,7 +10,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import byte_bpe, fingerprints, language, licenses, mixing, neighbours, quality, shingle_join
+from tallyframe.llm import (
+    byte_bpe,
+    fingerprints,
+    language,
+    language_model,
+    licenses,
+    mixing,
+    neighbours,
+    quality,
+    repeats,
+    shingle_join,
+)
 from tallyframe.llm.labelled import fold
 
 #: How the byte-level vocabularies split a text before encoding.
@@ -47,13 +58,35 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
 
 
+def vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """The ranks in byte_bpe_50k.tiktoken, in a folder that defaults to the variable TOKENIZER_DIR."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return byte_bpe.read_ranks((folder / "byte_bpe_50k.tiktoken").read_bytes().splitlines())
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token ids of all documents by a 50,000-token vocabulary, and the round trip back to text.
+    """Token ids of all documents by a 50,000-token vocabulary, and the round trip back to text."""
+    docs = _table(spark, data_dir, "documents")
+    return byte_bpe.encode_documents(docs, vocabulary(tokenizer_dir), SPLIT_PATTERN, with_ids=False)
 
-    ``tokenizer_dir`` holds byte_bpe_50k.tiktoken; it defaults to the variable TOKENIZER_DIR."""
-    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    ranks = byte_bpe.read_ranks((folder / "byte_bpe_50k.tiktoken").read_bytes().splitlines())
-    return byte_bpe.encode_documents(_table(spark, data_dir, "documents"), ranks, SPLIT_PATTERN, with_ids=False)
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    found = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a model learned from nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_documents(docs, fold(F.col("doc_id"), 10) != 0)
+    return scored.withColumn("held_out", fold(F.col("doc_id"), 10) == 0).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyframe.llm.arrays import blocks, mixed, utf8, word_hashes
 from tallyframe.session import ship_package, work_dir
 
 #: Text of a block, in bytes.
-BLOCK_TEXT = 16 << 20
+BLOCK_TEXT = 12 << 20
 #: One block in so many lends its counts to learning the weights.
 HELD_BLOCKS = 10
 #: Classes of context frequency: powers of two, the last one open.
@@ -45,8 +45,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token after the first with the one before it."""
-    return mixed(tokens[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:])
+    """A hash of each token after the first with the one before it.
+
+    Pairs only serve estimates, for which 48 bits are enough; the zeros save a quarter of
+    what blocks send."""
+    return mixed(tokens[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:]) & ~np.uint64(0xFFFF)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -59,18 +62,6 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
 
 
-def _asked(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For words and for pairs: the distinct ones of a block, where each token has its own among
-    them, and how often the learnable documents hold each."""
-    tokens, ends = _tokens(table.column("text"))
-    learn = np.repeat(table.column("learn").to_numpy(), np.diff(ends, prepend=0))
-    out = []
-    for values in (tokens[1:], _pairs(tokens)):
-        keys, which = np.unique(values, return_inverse=True)
-        out.append((keys, which.reshape(-1), np.bincount(which.reshape(-1)[learn], minlength=len(keys))))
-    return out
-
-
 def _ranges(keys: np.ndarray, bits: int) -> np.ndarray:
     """Where each range of hashes begins among the sorted keys, and their number."""
     return np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
@@ -82,7 +73,11 @@ def _counts(docs: DataFrame, bits: int) -> DataFrame:
 
     def ask(table: pa.Table) -> pa.Table:
         block, rows = table.column("block")[0].as_py(), []
-        for kind, (keys, _, counts) in enumerate(_asked(table)):
+        tokens, ends = _tokens(table.column("text"))
+        learned = np.repeat(table.column("learn").to_numpy(), np.diff(ends, prepend=0))
+        for kind in (0, 1):
+            keys, which = np.unique(_pairs(tokens) if kind else tokens[1:], return_inverse=True)
+            counts = np.bincount(which.reshape(-1)[learned], minlength=len(keys))
             cuts = _ranges(keys, bits)
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
@@ -114,23 +109,34 @@ def _counts(docs: DataFrame, bits: int) -> DataFrame:
         answer, "block long, kind int, range int, total binary, held binary, tokens long, distinct long, held_tokens long")
 
 
-def _answered(answers: pa.Table, column: str) -> list[np.ndarray]:
-    """The counts of a block's words and pairs, in the order of its keys."""
-    rows = sorted(zip(*(answers.column(c).to_pylist() for c in ("kind", "range", column))), key=lambda r: r[:2])
-    return [np.concatenate([_from_planes(r[2], np.int64) for r in rows if r[0] == kind] or [np.zeros(0, np.int64)])
-            for kind in (0, 1)]
-
-
-def _shares(words, pairs, which, docs_seen, tokens, ends):
-    """For each token its bucket, its share after the token before it and its share of all.
-
-    The token before is known from its own place; before a text stands an end."""
-    own = words[which[0]]
+def _answered(answers: pa.Table, kind: int, column: str) -> np.ndarray:
+    """The counts of a block's words or pairs, in the order of its keys."""
+    rows = zip(*(answers.column(c).to_pylist() for c in ("kind", "range", column)))
+    rows = sorted((r for r in rows if r[0] == kind), key=lambda r: r[1])
+    return np.concatenate([_from_planes(r[2], np.int64) for r in rows])
+
+
+def _estimates(
+    texts: pa.Array, answers: pa.Table, docs_seen: int, but_held: bool = False
+) -> tuple[np.ndarray, ...]:
+    """For each token its count, its bucket and its share after the token before it, and the
+    place of each text's end.  ``but_held`` leaves out the counts of blocks held out.
+
+    How often the token before was seen is known from its own place; before a text stands an end."""
+    tokens, ends = _tokens(texts)
+    seen = []
+    for kind in (0, 1):
+        which = np.unique(_pairs(tokens) if kind else tokens[1:], return_inverse=True)[1].reshape(-1)
+        counts = _answered(answers, kind, "total")
+        if but_held:
+            counts = counts - _answered(answers, kind, "held")
+        seen.append(counts[which])
+    own, after = seen
     before = np.empty_like(own)
     before[1:] = own[:-1]
     before[np.append(0, ends[:-1])] = docs_seen
-    bucket = np.minimum(np.log2(before + 1).astype(np.int64), BUCKETS - 1)
-    return bucket, pairs[which[1]] / np.maximum(before, 1), own / max(tokens, 1)
+    bucket = np.minimum(np.log2(before + 1).astype(np.int8), BUCKETS - 1)
+    return own, bucket, after / np.maximum(before, 1), ends
 
 
 def _weights(seen: np.ndarray, uniform: float, rounds: int = 60) -> np.ndarray:
@@ -177,11 +183,8 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     uniform = 1 / (distinct + 1)
 
     def observe(table: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = _asked(table)
-        found = [a - b for a, b in zip(_answered(answers, "total"), _answered(answers, "held"))]
-        _, stops = _tokens(table.column("text"))
-        which = [a[1] for a in asked]
-        bucket, *shares = _shares(*found, which, all_docs - held_docs, tokens - held, stops)
+        own, bucket, after, stops = _estimates(table.column("text"), answers, all_docs - held_docs, True)
+        shares = after, own / max(tokens - held, 1)
         learned = np.repeat(table.column("learn").to_numpy(), np.diff(stops, prepend=0))
         steps = [np.where(s > 0, np.rint(-np.log(np.maximum(s, 1e-300)) * FINENESS), -1).astype(np.int64) for s in shares]
         rows, times = np.unique(np.column_stack([bucket, *steps])[learned], axis=0, return_counts=True)
@@ -194,19 +197,17 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     weights = _weights(np.array([tuple(r) for r in seen], np.int64).reshape(-1, 4), uniform)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        which = [a[1] for a in _asked(table)]
-        words, pairs = _answered(answers, "total")
-        _, stops = _tokens(table.column("text"))
-        bucket, after, alone = _shares(words, pairs, which, all_docs, tokens, stops)
-        mix = weights[bucket]
-        own = words[which[0]]
+        own, bucket, chance, stops = _estimates(table.column("text"), answers, all_docs)
         begins = np.append(0, stops[:-1])
-        per_text = [np.add.reduceat(x, begins) for x in (
-            (own > 0).astype(np.int64), np.log10((own + 0.1) / (tokens + 0.1 * (distinct + 1))),
-            np.log10(mix[:, 0] * after + mix[:, 1] * alone + mix[:, 2] * uniform))]
+        chance *= weights[bucket, 0]
+        chance += weights[bucket, 1] * (own / max(tokens, 1))
+        chance += weights[bucket, 2] * uniform
+        base = (own + 0.1) / (tokens + 0.1 * (distinct + 1))
+        known = np.add.reduceat((own > 0).astype(np.int64), begins)
+        logs = [np.add.reduceat(np.log10(x, out=x), begins) for x in (base, chance)]
         return pa.table([
-            table.column("doc_id"), pa.array(np.diff(stops, prepend=0)), pa.array(per_text[0]),
-            pa.array(np.full(len(stops), tokens)), pa.array(per_text[1]), pa.array(per_text[2]),
+            table.column("doc_id"), pa.array(np.diff(stops, prepend=0)), pa.array(known),
+            pa.array(np.full(len(stops), tokens)), pa.array(logs[0]), pa.array(logs[1]),
         ], names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

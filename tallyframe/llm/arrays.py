@@ -69,6 +69,13 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, where much is made from each text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that any of them serve as a hash."""
     h = h ^ (h >> np.uint64(32))

@@ -20,12 +20,13 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyframe.llm.arrays import in_parts
 from tallyframe.session import ship_package
 
 #: Pieces up to this many bytes are merged directly.
 LEAF_BYTES = 24
 #: Distinct pieces whose encoding a task remembers.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -123,7 +124,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str, wit
                 return ids
 
         known = Known()
-        for batch in batches:
+        for batch in in_parts(batches, 500):
             out: dict[str, list] = {"n_tokens": [], "ids": [], "ids_sha256": [], "decoded_sha256": []}
             for text in batch.column("text"):
                 ids = [i for piece in split(text.as_py() or "") for i in known[piece]]

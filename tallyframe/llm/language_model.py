@@ -21,7 +21,7 @@ from tallyframe.llm.arrays import blocks, mixed, utf8, word_hashes
 from tallyframe.session import ship_package, work_dir
 
 #: Text of a block, in bytes.
-BLOCK_TEXT = 12 << 20
+BLOCK_TEXT = 8 << 20
 #: One block in so many lends its counts to learning the weights.
 HELD_BLOCKS = 10
 #: Classes of context frequency: powers of two, the last one open.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import blocks, mixed, ngram_hashes, utf8, word_hashes
+from tallyframe.llm.arrays import blocks, in_parts, mixed, ngram_hashes, utf8, word_hashes
 from tallyframe.llm.components import components
 from tallyframe.session import ship_package, work_dir
 
@@ -120,7 +120,7 @@ def _shared_prefixes(docs: DataFrame, frequencies: np.ndarray, alike: int) -> Da
     kind = np.dtype([("token", np.uint64), ("node", np.int64), ("size", np.uint32), ("place", np.uint32)])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 2500):
             data, offsets = utf8(batch.column("text"))
             found = []
             for a, b in blocks(offsets):

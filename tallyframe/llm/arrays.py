@@ -13,10 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tallyframe.session import ship_package
 
 #: Bytes of text handled at once; longer texts are handled alone.
 BLOCK_BYTES = 1 << 20
 
+#: Rows that Spark and Python exchange at once.  Texts are long and their lengths vary, so
+#: Spark's own choice, made for rows of numbers, would hold far more than a task needs.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1000, 16 << 20
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 BLANK = np.zeros(256, dtype=bool)
@@ -42,6 +49,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make the session ready for tasks that work on texts in Python: it ships this package
+    and bounds the session's Arrow batches."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_AT_ONCE))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and each text's offsets in them; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):

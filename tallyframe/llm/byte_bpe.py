@@ -20,8 +20,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyframe.llm.arrays import in_parts
-from tallyframe.session import ship_package
+from tallyframe.llm.arrays import in_parts, prepare
 
 #: Pieces up to this many bytes are merged directly.
 LEAF_BYTES = 24
@@ -106,7 +105,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str, wit
     Null and empty texts have no tokens; equal rows give equal rows.  The ranks are a
     vocabulary file of some megabytes and reach the tasks as a broadcast variable."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import LOWER, blocks, mixed, prefix_hashes, segment_hashes, utf8, word_bounds
-from tallyframe.session import ship_package
+from tallyframe.llm.arrays import LOWER, blocks, mixed, prefix_hashes, prepare, segment_hashes, utf8, word_bounds
 
 #: Bins of a fingerprint, a power of two; each shows as four hexadecimal digits.
 BINS = 128
@@ -91,7 +90,7 @@ def edited(text: str, following: str) -> str:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add fingerprint (hexadecimal text) to ``docs``, which needs text; other columns are
     kept, except one of that name.  Null counts as empty; equal texts have equal fingerprints."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -145,7 +144,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     :func:`edited`; the following document is the next by doc_id, after the last
     the first), fingerprint, edited_fingerprint, near_edited and near_next (likeness to the
     edited form and to the following document).  One document is its own next one."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # a batch's last row waits for the next batch

@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import blocks, utf8
+from tallyframe.llm.arrays import blocks, prepare, utf8
 from tallyframe.llm.labelled import bounded_sample
-from tallyframe.session import ship_package
 
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
@@ -157,7 +156,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     replaced.  A text that is null or has no letter gets ``und`` with score 1; whole
     texts are read, however long.  The model (some megabytes) is broadcast."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:

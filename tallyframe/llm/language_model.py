@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import blocks, mixed, utf8, word_hashes
-from tallyframe.session import ship_package, work_dir
+from tallyframe.llm.arrays import blocks, mixed, prepare, utf8, word_hashes
+from tallyframe.session import work_dir
 
 #: Text of a block, in bytes.
 BLOCK_TEXT = 8 << 20
@@ -165,7 +165,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     score.  Null counts as empty: one token, the end.  With nothing to learn from, all
     estimates are uniform.  Repeated rows are learned and scored each."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = work_dir(spark, "language-model")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-size // BLOCK_TEXT) or 1

@@ -13,9 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyframe.llm.arrays import blocks, ngram_hashes, prefix_hashes, segment_hashes, utf8, word_bounds
+from tallyframe.llm.arrays import blocks, ngram_hashes, prefix_hashes, prepare, segment_hashes, utf8, word_bounds
 from tallyframe.llm.license_texts import TEMPLATES
-from tallyframe.session import ship_package
 
 #: Words of a fingerprint, and fingerprints in a row of which winnowing keeps the least.
 RUN, WINDOW = 3, 3
@@ -100,7 +99,7 @@ def scan_licenses(
     (words), start and stop (bytes of the UTF-8 text).  Of matches that overlap, the one
     with most matched words stays, then the fuller one.  Null, empty and unrelated texts
     have no row; repeated rows are each reported.  The index is as small as the templates."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Index(templates)

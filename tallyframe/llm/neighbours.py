@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.session import checkpoint_root, ship_package
+from tallyframe.llm.arrays import prepare
+from tallyframe.session import checkpoint_root
 
 #: Vectors of a leaf, compared with a block of queries in one matrix product.
 LEAF = 512
@@ -145,7 +146,7 @@ def nearest(
     ``slack`` 1 makes the search exact, less makes it faster; ``shard_rows`` bounds a
     shard, so more vectors mean more shards.  A block of queries meets every shard."""
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare(spark)
     checkpoint_root(spark)
 
     def prepared(table: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.arrays import prepare
 from tallyframe.llm.labelled import bounded_sample
-from tallyframe.session import ship_package
 
 #: A long text is compressed in stretches of about this many bytes, so that the
 #: dictionaries, and not the text's own beginning, decide its whole length.
@@ -119,7 +119,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     ``docs`` needs text; a column named score is replaced, others are kept.  Null and
     empty texts get that of typical good text.  Whole texts are read, in stretches."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = Compressors(model.good, model.bad, model.typical)

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import blocks, prefix_hashes, segment_hashes, utf8
-from tallyframe.session import ship_package, work_dir
+from tallyframe.llm.arrays import blocks, prefix_hashes, prepare, segment_hashes, utf8
+from tallyframe.session import work_dir
 
 LENGTH = 400
 #: Bytes of an anchor: long, so that different texts seldom share one by chance.
@@ -175,7 +175,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where documents hold strings of ``length`` bytes that also start anywhere else:
     (doc_id, start, stop) in bytes of the UTF-8 text; spans of a document may overlap."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = work_dir(spark, "repeats")
 
     def stored(table: DataFrame, name: str) -> DataFrame:

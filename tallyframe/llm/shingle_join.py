@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import blocks, in_parts, mixed, ngram_hashes, utf8, word_hashes
+from tallyframe.llm.arrays import blocks, in_parts, mixed, ngram_hashes, prepare, utf8, word_hashes
 from tallyframe.llm.components import components
-from tallyframe.session import ship_package, work_dir
+from tallyframe.session import work_dir
 
 SHINGLE = 5
 #: Similarity in hundredths.
@@ -311,7 +311,7 @@ def near_duplicates(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     have an empty set and link with nothing; texts of one to four words have one shingle.
     Sets are compared by 64-bit hashes of their shingles."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = work_dir(spark, "shingle-join")
 
     def stored(table: DataFrame, name: str) -> DataFrame:

@@ -77,7 +77,7 @@ def ledger_checks(entries: DataFrame, as_of: dt.date) -> DataFrame:
         flagged(F.col("amount").isNull()).alias("null_amount"),
         flagged(F.col("category").isNull()).alias("null_category"),
         flagged(F.col("entry_date").isNull()).alias("null_date"),
-        flagged(F.col("category").isNotNull() & (F.regexp_replace("category", r"\s", "") == "")).alias("empty_category"),
+        flagged(F.col("category").isNotNull() & (F.regexp_replace("category", r"(?U)\s", "") == "")).alias("empty_category"),
         flagged(F.col("amount") == F.lit(-1).cast("decimal(18,2)")).alias("sentinel_amount"),
         flagged(F.col("entry_date") > F.lit(as_of)).alias("future_date"),
         F.sum(n - 1).cast("bigint").alias("repeated_row"),
@@ -130,7 +130,7 @@ def city_checks(cities: DataFrame) -> DataFrame:
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
         flagged(F.col("_shared").isNotNull()).alias("shared_name"),
         flagged(F.col("country").isNotNull() & ~F.col("country").rlike("^[A-Z]{2}$")).alias("bad_country"),
-        flagged(F.col("city").isNotNull() & F.col("city").rlike(r"^\s|\s$")).alias("outer_blanks"),
+        flagged(F.col("city").isNotNull() & F.col("city").rlike(r"(?U)^\s|\s$")).alias("outer_blanks"),
     )
     return totals.unpivot([], CITY_CHECKS, "check", "flagged")
 

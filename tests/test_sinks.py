@@ -169,3 +169,18 @@ def test_calculator_runs_write_new_versions(spark):
         assert sorted(os.listdir(f"{root}/{v}")) == ["category_totals", "monthly_totals", "reports"]
     reports = [d for d in os.listdir(f"{root}/v=00000001/reports") if d.startswith("ledger_id=")]
     assert len(reports) == len(first)
+
+
+def test_monthly_totals_merge_only_new_entries(spark, sf, tmp_path):
+    """Entries added between runs count once, also with a later cutoff."""
+    import datetime as dt
+
+    from tallyframe.operators import ledger
+
+    entries = spark.read.parquet(f"{sf}/expense_entries.parquet")
+    half = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    entries.where(entries.entered_at < half).write.parquet(f"{tmp_path}/early/expense_entries.parquet")
+    ingest_jobs.monthly_totals_upsert(spark, f"{tmp_path}/early", f"{tmp_path}/totals")
+    for cutoff in (ingest_jobs.UPSERT_CUTOFF, half, half + dt.timedelta(days=30)):
+        got = ingest_jobs.monthly_totals_upsert(spark, sf, f"{tmp_path}/totals", cutoff)
+        assert sorted(map(str, got.collect())) == sorted(map(str, ledger.monthly_totals(entries).select(got.columns).collect()))

@@ -14,13 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import LongType, StructField, StructType
 
-from pyspark.errors import AnalysisException
-
 from tallyframe.schemas import LEDGER_CSV
-from tallyframe.sources.tables import is_missing_path
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -62,25 +58,3 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
         F.when(F.col("Category") == _EMPTY_MARK, F.lit("")).otherwise(F.col("Category")).alias("category"),
         F.col("Date").alias("entry_date"),
     )
-
-
-def append_ingested(rows: DataFrame, table_dir: str) -> None:
-    """Append typed ingested rows (with their file name and line number) to the
-    ingest table, which also records which files were already ingested."""
-    rows.write.mode("append").parquet(table_dir)
-
-
-def ingested_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Names of the files already in the ingest table (None before the first ingest)."""
-    try:
-        return spark.read.parquet(table_dir).select("file_name").distinct()
-    except AnalysisException as exc:
-        if is_missing_path(exc):
-            return None
-        raise
-
-
-def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """Refused lines, one row per (file, line): a rerun after an interrupted
-    ingest may have appended the same refusals again."""
-    return spark.read.parquet(quarantine_dir).dropDuplicates(["file_name", "line_no"])

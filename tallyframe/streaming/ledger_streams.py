@@ -3,83 +3,31 @@ running category totals."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.dates import month_start
 from tallyframe.functions.money import DEFAULT_BUDGET, DEFAULT_MARGIN, budget_status
-from tallyframe.operators import ingest as I
 from tallyframe.operators.ledger import exact_sum, zero
 from tallyframe.schemas import EXPENSE_ENTRIES, LEDGER_LINES
-from tallyframe.session import ship_package
-from tallyframe.streaming.common import batch_writer, latest_state, read_batches, read_stream, run, without_batch
+from tallyframe.sources.ingest_store import IngestStore
+from tallyframe.streaming.common import batch_writer, latest_state, read_batches, read_stream, run
 
 
+def ingest_lines(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
+    """Ingest ledger CSV lines as their files arrive, in ``arrived_at`` order.
 
-def _first_delivery(key, batches, state):
-    """Per file name: keep the lines of the file's first delivery only.
-
-    The state holds the first arrival time, so lines of that delivery that
-    come in a later micro-batch still pass, and any later delivery of the same
-    file name adds nothing."""
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    if state.exists:
-        first = state.get[0]
-    else:
-        first = pdf["arrived_at"].min()
-        state.update((first,))
-    yield pdf[pdf["arrived_at"] == first]
-
-
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines of each file name's earliest delivery, across micro-batches and
-    restarts; the state is one timestamp per file name."""
-    ship_package(lines.sparkSession)
-    return lines.groupBy("file_name").applyInPandasWithState(
-        _first_delivery, LEDGER_LINES, "first_arrival timestamp", "append", GroupStateTimeout.NoTimeout
-    )
+    Each batch goes to the ingest store in ``out_dir`` (see ``IngestStore``), whose log of
+    files decides what is new.  The stream itself keeps no state: the log has one row per
+    file, however many lines arrive."""
+    lines = read_stream(spark, inbox, LEDGER_LINES, max_files_per_trigger)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        IngestStore(batch.sparkSession, out_dir).add(batch, batch_id)
 
-def ingest_lines(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, strict_first_delivery: bool = False,
-                 state_partitions: int | None = None) -> None:
-    """Ingest ledger CSV lines as their files arrive.
-
-    Deliveries arrive in ``arrived_at`` order.  By default each (file name,
-    line number) is taken once, with the de-duplication state in the JVM: a
-    file delivered again with the same content adds nothing.  With
-    ``strict_first_delivery`` only each file name's first delivery is taken,
-    so even a re-delivery with extra lines adds nothing; that keeps one state
-    row per file instead of per line but runs a Python function per file
-    (about four times slower here).  Valid rows go to ``out_dir/ledger``,
-    refused lines with their reason to ``out_dir/quarantine``."""
-    lines = read_stream(spark, inbox, LEDGER_LINES, max_files_per_trigger)
-    if strict_first_delivery:
-        fresh = first_deliveries(lines)
-    else:
-        fresh = lines.dropDuplicates(["file_name", "line_no"])
-    parsed = I.parsed(fresh)
-    write = batch_writer({
-        f"{out_dir}/ledger": I.valid_rows,
-        f"{out_dir}/quarantine": I.rejected_rows,
-    })
-    run(parsed, write, checkpoint, "append", state_partitions)
-
-
-def ingested_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType().add("ledger_id", "long").add("file_name", "string").add("line_no", "integer") \
-        .add("amount", "decimal(18,2)").add("category", "string").add("entry_date", "date")
-    return without_batch(read_batches(spark, f"{out_dir}/ledger", schema))
-
-
-def ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType().add("ledger_id", "long").add("file_name", "string").add("line_no", "integer") \
-        .add("line", "string").add("reason", "string")
-    return without_batch(read_batches(spark, f"{out_dir}/quarantine", schema))
+    run(lines, add, checkpoint, "append", state_partitions)
 
 
 def budget_status_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,

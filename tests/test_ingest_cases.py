@@ -10,8 +10,8 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tallyframe.operators import ingest as I
-from tallyframe.plans.ingest_jobs import ingest
 from tallyframe.schemas import EXPENSE_ENTRIES, LEDGER_LINES
+from tallyframe.sources.ingest_store import IngestStore
 from tallyframe.sources.ledger_store import append_ledger, read_ledger
 from tallyframe.sources.reports import ledger_csv_lines
 
@@ -59,14 +59,34 @@ def test_line_outcomes(spark):
     assert parsed[13].amount == D("13.46")
 
 
-def test_only_first_delivery_counts_and_files_ingest_once(spark):
+def test_each_file_is_ingested_once(spark, tmp_path):
+    store = IngestStore(spark, str(tmp_path))
     later = AT + dt.timedelta(hours=1)
-    both = _lines(spark).unionByName(_lines(spark, at=later))
-    root = tempfile.mkdtemp(prefix="tallyframe-test-")
-    valid, rejected = ingest(both, f"{root}/ledger", f"{root}/q")
+    valid, rejected = store.add(_lines(spark).unionByName(_lines(spark, at=later)))
     assert valid.count() == 6 and rejected.count() == 7
-    ingest(_lines(spark, at=later + dt.timedelta(days=1)), f"{root}/ledger", f"{root}/q")
-    assert spark.read.parquet(f"{root}/ledger").count() == 6
+    # Made-up later deliveries: the same file with one more line, and a file without a valid
+    # line that comes again corrected.
+    more = spark.createDataFrame([(1, "inbox/1/a.csv", 99, "5.00,new,2025-01-01", later)], LEDGER_LINES)
+    bad = spark.createDataFrame([(1, "bad.csv", 1, "oops", AT)], LEDGER_LINES)
+    mended = spark.createDataFrame([(1, "bad.csv", 1, "5.00,new,2025-01-01", later)], LEDGER_LINES)
+    assert store.add(more.unionByName(bad))[0].count() == 0
+    assert store.add(mended.unionByName(more))[0].count() == 0
+    assert store.add(_lines(spark))[0].count() == 0  # the same delivery again
+    assert store.ledger().count() == 6 and store.quarantine().count() == 8
+    files = {r.file_name: (r.arrived_at, r.lines, r.valid, r.rejected, r.skipped, r.total) for r in store.files().collect()}
+    assert len(files) == 2
+    assert files["inbox/1/a.csv"][1:] == (15, 6, 7, 2, D("184.09"))
+    assert files["bad.csv"][1:] == (1, 0, 1, 0, D("0.00"))
+
+
+def test_unfinished_ingest_batch_counts_once(spark, tmp_path):
+    store = IngestStore(spark, str(tmp_path))
+    store.add(_lines(spark))
+    # A batch that stopped before its log was written: its lines are there, but not read.
+    (log,) = (tmp_path / "files" / "batch_id=0").iterdir()
+    log.rename(tmp_path / "elsewhere")
+    assert store.ledger().count() == 0
+    assert store.add(_lines(spark))[0].count() == 6 and store.ledger().count() == 6
 
 
 def test_export_lines_ingest_back(spark):

@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 from tallyframe.operators import ledger as L
 from tallyframe.schemas import EXPENSE_ENTRIES, LEDGER_LINES
+from tallyframe.sources.ingest_store import IngestStore
 from tallyframe.streaming import ledger_streams as LS
 
 BASE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -69,13 +70,13 @@ def test_ingest_stream_takes_each_file_once(spark):
     delivery("f1.csv", BASE + dt.timedelta(hours=1)).unionByName(delivery("f2.csv", BASE + dt.timedelta(hours=1))) \
         .write.mode("append").parquet(inbox)
     LS.ingest_lines(spark, inbox, f"{root}/out", f"{root}/ck")
-    ledger = LS.ingested_ledger(spark, f"{root}/out").collect()
+    ledger = IngestStore(spark, f"{root}/out").ledger().collect()
     assert sorted((r.file_name, r.line_no) for r in ledger) == [("f1.csv", 2), ("f1.csv", 4), ("f2.csv", 2), ("f2.csv", 4)]
-    rejected = LS.ingest_quarantine(spark, f"{root}/out").collect()
+    rejected = IngestStore(spark, f"{root}/out").quarantine().collect()
     assert sorted((r.file_name, r.reason) for r in rejected) == [("f1.csv", "bad_amount"), ("f2.csv", "bad_amount")]
 
 
-def test_strict_ingest_ignores_a_redelivery_with_extra_lines(spark):
+def test_ingest_ignores_a_redelivery_with_extra_lines(spark):
     root = tempfile.mkdtemp(prefix="tallyframe-stream-")
     inbox = f"{root}/inbox"
     first = ["Amount,Category,Date", "1.00,a,2025-01-01"]
@@ -85,10 +86,10 @@ def test_strict_ingest_ignores_a_redelivery_with_extra_lines(spark):
         return spark.createDataFrame([(1, "f.csv", i + 1, s, at) for i, s in enumerate(lines)], LEDGER_LINES)
 
     delivery(first, BASE).write.mode("append").parquet(inbox)
-    LS.ingest_lines(spark, inbox, f"{root}/out", f"{root}/ck", strict_first_delivery=True)
+    LS.ingest_lines(spark, inbox, f"{root}/out", f"{root}/ck")
     delivery(second, BASE + dt.timedelta(hours=1)).write.mode("append").parquet(inbox)
-    LS.ingest_lines(spark, inbox, f"{root}/out", f"{root}/ck", strict_first_delivery=True)
-    assert [(r.line_no, r.amount) for r in LS.ingested_ledger(spark, f"{root}/out").collect()] == [(2, D("1.00"))]
+    LS.ingest_lines(spark, inbox, f"{root}/out", f"{root}/ck")
+    assert [(r.line_no, r.amount) for r in IngestStore(spark, f"{root}/out").ledger().collect()] == [(2, D("1.00"))]
 
 
 def test_replayed_batch_is_read_once(spark):

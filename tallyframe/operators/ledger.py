@@ -11,8 +11,9 @@ already aggregated rows or behind a per-group limit.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import in_month, month_of, month_start, utc_date
@@ -267,19 +268,24 @@ def late_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(entries: DataFrame, accuracy: int = 1000) -> DataFrame:
+def amount_quantiles(entries: DataFrame, k: int = 2000) -> DataFrame:
     """Approximate median, 90th and 99th percentile amount per ledger.
 
-    A mergeable quantile sketch per group (relative rank error 1/accuracy,
-    here 0.001), so no ledger is ever sorted or gathered in one task."""
+    A mergeable quantile sketch per group, so no ledger is ever sorted or gathered in one
+    task.  It holds whole cents, hence returns one of the ledger's amounts to the last digit.
+    A larger ``k`` makes it larger and finer; 2000 keeps the rank error near 0.2%."""
+    cents = (F.col("amount") * 100).cast("bigint")
     agg = entries.where(F.col("amount").isNotNull()).groupBy("ledger_id").agg(
         F.count("amount").alias("amounts"),
-        F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+        F.kll_sketch_agg_bigint(cents, k).alias("_sketch"),
     )
+
+    def amount(rank: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(rank))
+        return (found.cast("decimal(19,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
     return agg.select(
-        "ledger_id",
-        "amounts",
-        *[F.col("_q")[i].cast("decimal(18,2)").alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
+        "ledger_id", "amounts", amount(0.5).alias("p50"), amount(0.9).alias("p90"), amount(0.99).alias("p99")
     )
 
 

@@ -158,13 +158,14 @@ def last_observed(requests: DataFrame, obs: DataFrame, as_of: dt.date, days: int
 
 def current_weather(responses: DataFrame) -> DataFrame:
     """The most recent usable observation per (city, country): latest run, then
-    highest attempt, then latest fetch.  ``created_at`` is that response's fetch time."""
+    highest attempt, then latest fetch.  ``created_at`` is that response's fetch time;
+    ``attempt`` lets a stored table compare it with responses that come later."""
     best = usable(responses).groupBy(*PAIR).agg(
         latest_struct(["run_date", "attempt", "fetched_at"], ["temperature", "weather_description"]).alias("_b")
     )
     return best.select(
         "city", "country", "_b.temperature", "_b.weather_description", "_b.run_date",
-        F.col("_b.fetched_at").alias("created_at"),
+        F.col("_b.fetched_at").alias("created_at"), "_b.attempt",
     )
 
 

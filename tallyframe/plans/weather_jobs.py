@@ -11,14 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tallyframe.operators import quality as Q
 from tallyframe.operators.keyed import latest_per_key, upsert_replace
 from tallyframe.operators import weather as W
-from tallyframe.schemas import CITIES
+from tallyframe.schemas import CITIES, RESPONSES
 from tallyframe.session import work_dir
 from tallyframe.sources.history import append_history, check_lengths, stamped
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import is_missing_path, read_table
 from tallyframe.sources.versioned import VersionedTable
 
 RUN_DATE = dt.date(2026, 6, 30)
@@ -45,6 +46,17 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_responses")
 
 
+def run_responses(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
+    """A run's stored responses; none when no lookup was ever stored, so that cities get null weather."""
+    try:
+        found = responses(spark, data_dir)
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
+        found = spark.createDataFrame([], RESPONSES)
+    return found.where(F.col("run_date") == F.lit(run_date))
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "city_weather")
 
@@ -121,7 +133,7 @@ FROM p GROUP BY run_date
 
 def enriched(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE, on=("city",)) -> DataFrame:
     cities = cities_load(spark, data_dir)
-    obs = W.observations(responses(spark, data_dir), run_date)
+    obs = W.observations(run_responses(spark, data_dir, run_date))
     return W.enrich(cities, obs, on)
 
 
@@ -336,7 +348,8 @@ def weather_current(spark: SparkSession, data_dir: str, table_root: str | None =
     fresh = W.current_weather(responses(spark, data_dir))
     current = table.read()
     merged = fresh if current is None else current.unionByName(fresh)
-    return table.commit(latest_per_key(merged, ["city", "country"], ["run_date", "created_at"]))
+    order = ["run_date", "attempt", "created_at"]
+    return table.commit(latest_per_key(merged, ["city", "country"], order)).drop("attempt")
 
 
 WEATHER_CURRENT_SQL = f"""
@@ -363,12 +376,20 @@ def city_weather_daily_run(
     snapshot to the history with the load time.  Returns the appended rows."""
     path = history_path or work_dir(spark, "city_weather_history")
     cities = cities_load(spark, data_dir)
-    resp = responses(spark, data_dir).where(F.col("run_date") == F.lit(run_date))
-    snapshot = W.enrich(cities, W.observations(resp))
-    check_lengths(stamped(snapshot, as_of))  # fail before writing anything
-    W.rejects(resp).write.mode("append").parquet(f"{path}_rejects/run_date={run_date.isoformat()}")
-    append_history(snapshot, path, as_of)
-    return spark.read.parquet(path).where(F.col("created_at") == F.lit(as_of))
+    return _load_run(cities, run_responses(spark, data_dir, run_date), path, run_date, as_of)
+
+
+def _load_run(cities: DataFrame, stored: DataFrame, history_path: str, run_date: dt.date, as_of: dt.datetime) -> DataFrame:
+    """Append a run's snapshot to the history and its rejects beside it; returns the appended rows.
+
+    The snapshot is computed once and stored, so checks, history and result share its rows."""
+    spark = cities.sparkSession
+    snapshot_path = work_dir(spark, "city_weather_snapshot")
+    W.enrich(cities, W.observations(stored)).write.parquet(snapshot_path)
+    snapshot = spark.read.parquet(snapshot_path)
+    check_lengths(stamped(snapshot, as_of))  # fail before the history or its rejects change
+    W.rejects(stored).write.mode("append").parquet(f"{history_path}_rejects/run_date={run_date.isoformat()}")
+    return append_history(snapshot, history_path, as_of)
 
 
 CITY_WEATHER_DAILY_RUN_SQL = f"""
@@ -404,8 +425,4 @@ def daily_job(
     if make_transport is not None:
         lookup_with_retries(W.lookup_requests(cities), make_transport, run_date, responses_store, max_attempts)
     stored = spark.read.parquet(responses_store).where(F.col("run_date") == F.lit(run_date))
-    snapshot = W.enrich(cities, W.observations(stored))
-    as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    check_lengths(stamped(snapshot, as_of))  # fail before writing anything
-    W.rejects(stored).write.mode("append").parquet(f"{history_path}_rejects/run_date={run_date.isoformat()}")
-    return append_history(snapshot, history_path, as_of)
+    return _load_run(cities, stored, history_path, run_date, as_of or dt.datetime.now(dt.timezone.utc))

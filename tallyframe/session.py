@@ -3,7 +3,7 @@
 Jobs never rely on start-up settings of the session they are given.  Folders for
 intermediate tables and stream checkpoints come from the session's
 ``spark.checkpoint.dir`` (a shared folder on a cluster); a private temporary
-folder is created only when that setting is absent, as in local tests.
+folder is created only when that setting is absent in a local session.
 """
 
 from __future__ import annotations
@@ -36,18 +36,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a private temporary folder only if unset."""
+    """The session's checkpoint folder; in a local session without one, a new temporary folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="tallyframe-ckpt-")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured or temporary_root(sc.master))
     return sc.getCheckpointDir()
 
 
+def temporary_root(master: str) -> str:
+    """A new temporary folder, for local sessions only: a cluster's machines would not share it."""
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    return tempfile.mkdtemp(prefix="tallyframe-ckpt-")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tallyframe.schemas import CITIES
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -41,8 +44,6 @@ def csv_profile(df: DataFrame, n: int = 10) -> DataFrame:
 
     Two bounded actions: one aggregate for the counts and one ``limit(n)`` for
     the preview; only one row of figures per column reaches the driver."""
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
     counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(df.columns)]).first()
     preview = df.limit(n).agg(*[F.collect_list(F.col(f"`{c}`").cast("string")).alias(f"_pv{i}") for i, c in enumerate(df.columns)]).first()
@@ -54,10 +55,14 @@ def csv_profile(df: DataFrame, n: int = 10) -> DataFrame:
 
 
 def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A city list CSV with the fixed schema ``city, country, population``.
+    """A city list CSV with the columns ``city, country, population``, found by name in any order and case.
 
     No inference: the text 'NA' stays a country code and a blank population
-    is null while the column stays an integer."""
-    from tallyframe.schemas import CITIES
-
-    return spark.read.schema(CITIES).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    is null while the column stays an integer.  An absent country or population
+    is null; an absent city column stays absent, for the caller to refuse."""
+    raw = spark.read.option("header", "true").csv(path)
+    named = {c.strip().lower(): F.col(f"`{c}`") for c in raw.columns}
+    return raw.select(*[
+        named.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name)
+        for f in CITIES.fields if f.name != "city" or "city" in named
+    ])

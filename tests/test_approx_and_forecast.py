@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -39,6 +40,13 @@ def test_amount_quantiles_within_rank_error(entries, pdf):
             assert _rank_ok(values, row[col], q, len(values)), (lid, col)
 
 
+def test_amount_quantiles_keep_every_digit(spark):
+    amounts = [Decimal("1234567890123456.78"), Decimal("-9999999999999999.99")]
+    for amount in amounts:
+        entries = spark.createDataFrame([(1, amount), (1, None)], "ledger_id long, amount decimal(18,2)")
+        assert tuple(L.amount_quantiles(entries).first()) == (1, 1, amount, amount, amount)
+
+
 def test_distinct_categories_within_five_percent(entries, pdf):
     got = L.distinct_categories_approx(entries).toPandas().set_index("ledger_id")["categories"]
     exact = pdf.groupby("ledger_id")["category"].nunique()

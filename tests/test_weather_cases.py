@@ -8,7 +8,10 @@ import pytest
 
 from tallyframe.operators import quality as Q
 from tallyframe.operators import weather as W
+from tallyframe.plans import weather_jobs
 from tallyframe.schemas import CITIES, RESPONSES
+from tallyframe.session import temporary_root
+from tallyframe.sources.tables import read_cities_csv
 
 RUN = dt.date(2026, 1, 5)
 AT = dt.datetime(2026, 1, 5, 6, 0, tzinfo=dt.timezone.utc)
@@ -117,3 +120,43 @@ def test_failure_rates_and_run_counts(spark):
     # Each Paris row matches both Paris observations: 2 x 2 rows, plus Lima, Quito and the null city.
     assert (c.cities_rows, c.lookups, c.observations, c.rejected, c.joined_rows, c.with_weather) == (5, 4, 3, 3, 7, 5)
     assert W.enrich(cities, W.observations(responses)).count() == 7
+
+
+def _body(temperature: float) -> str:
+    return f'{{"main":{{"temp":{temperature}}},"weather":[{{"description":"made up"}}]}}'
+
+
+def test_late_first_attempt_never_replaces_a_retry(spark, tmp_path):
+    """Made-up responses: the retry is stored first, the first attempt arrives after it."""
+    retry = [("Oslo", "NO", RUN, 2, 200, _body(2.0), None, AT)]
+    late = [("Oslo", "NO", RUN, 1, 200, _body(1.0), None, AT + dt.timedelta(days=1))]
+    for name, rows in (("first", retry), ("second", late)):
+        spark.createDataFrame(rows, RESPONSES).write.parquet(f"{tmp_path}/{name}/weather_responses.parquet")
+        got = weather_jobs.weather_current(spark, f"{tmp_path}/{name}", f"{tmp_path}/current")
+        assert [(r.temperature, r.created_at.day) for r in got.collect()] == [(2.0, AT.day)]
+    assert "attempt" not in got.columns
+
+
+def test_runs_without_stored_responses_and_reruns(spark, cities, tmp_path):
+    cities.write.parquet(f"{tmp_path}/cities.parquet")
+    assert {r.temperature for r in weather_jobs.city_weather_enrich(spark, str(tmp_path)).collect()} == {None}
+    for loads in (1, 2):
+        added = weather_jobs.city_weather_daily_run(spark, str(tmp_path), RUN, AT, f"{tmp_path}/history")
+        assert added.count() == cities.count()
+        assert spark.read.parquet(f"{tmp_path}/history").count() == loads * cities.count()
+
+
+def test_city_csv_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / "cities.csv"
+    path.write_text("Population,country,city\n100,NA,Windhoek\nmany,NO,Oslo\n")
+    assert sorted(map(tuple, read_cities_csv(spark, str(path)).collect())) == [("Oslo", "NO", None), ("Windhoek", "NA", 100)]
+    path.write_text("town,country\nOslo,NO\n")
+    with pytest.raises(KeyError, match="city"):
+        Q.require_columns(read_cities_csv(spark, str(path)), ["city"], "city list")
+
+
+def test_only_local_sessions_get_a_temporary_folder():
+    assert temporary_root("local[8]")
+    for master in ("spark://host:7077", "yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            temporary_root(master)

@@ -169,6 +169,30 @@ def current_weather(responses: DataFrame) -> DataFrame:
     )
 
 
+def lookup_latency(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """How long each run's lookups took, and how its responses were stored.
+
+    Requests and responses stored twice count once.  Durations are whole milliseconds
+    below the client's time limit, so the exact percentiles need only a count for each
+    value.  Only late responses are compared in full to find copies."""
+    ran = requests.distinct().groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").isNull()).alias("unanswered"),
+        *[F.expr(f"CAST(percentile_disc({p}) WITHIN GROUP (ORDER BY duration_ms) AS bigint)").alias(name)
+          for p, name in ((0.5, "median_ms"), (0.95, "p95_ms"))],
+        F.max("duration_ms").alias("max_ms"),
+    )
+    is_late = utc_date("fetched_at") > F.col("run_date")
+    late = responses.where(is_late).distinct().groupBy("run_date").agg(F.count(F.lit(1)).alias("late_stored"))
+    fetched = F.unix_micros("fetched_at")
+    spread = responses.where(~is_late).groupBy("run_date").agg(
+        ((F.max(fetched) - F.min(fetched)) / 1_000_000).alias("fetch_spread_s")
+    )
+    counts = ["requests", "unanswered", "late_stored"]
+    joined = ran.join(late, "run_date", "full").join(spread, "run_date", "full").fillna(0, counts)
+    return joined.select("run_date", "requests", "unanswered", "median_ms", "p95_ms", "max_ms", "late_stored", "fetch_spread_s")
+
+
 def run_counts(cities: DataFrame, responses: DataFrame) -> DataFrame:
     """Rows handled by each stage of every run: cities, lookups, observations,
     rejects, joined rows and joined rows with weather.

@@ -235,6 +235,27 @@ FROM lk LEFT JOIN ob USING (run_date) LEFT JOIN rj USING (run_date) LEFT JOIN j
 """
 
 
+def weather_lookup_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily run: how long lookups took and how many responses were stored late."""
+    return W.lookup_latency(read_table(spark, data_dir, "weather_requests"), responses(spark, data_dir))
+
+
+WEATHER_LOOKUP_LATENCY_SQL = """
+WITH q AS (SELECT run_date, count(*) AS requests, count(*) FILTER (WHERE status IS NULL) AS unanswered,
+                  quantile_disc(duration_ms, 0.5) AS median_ms, quantile_disc(duration_ms, 0.95) AS p95_ms,
+                  max(duration_ms) AS max_ms
+           FROM (SELECT DISTINCT * FROM weather_requests) GROUP BY run_date),
+r AS (SELECT run_date, count(*) FILTER (WHERE late) AS late_stored,
+             (max(epoch_us(fetched_at)) FILTER (WHERE NOT late) - min(epoch_us(fetched_at)) FILTER (WHERE NOT late)) / 1000000
+               AS fetch_spread_s
+      FROM (SELECT DISTINCT *, CAST(timezone('UTC', fetched_at) AS DATE) > run_date AS late FROM weather_responses)
+      GROUP BY run_date)
+SELECT run_date, coalesce(requests, 0) AS requests, coalesce(unanswered, 0) AS unanswered, median_ms, p95_ms, max_ms,
+       coalesce(late_stored, 0) AS late_stored, fetch_spread_s
+FROM q FULL JOIN r USING (run_date)
+"""
+
+
 def cities_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven checks of the city list before a run."""
     return Q.city_checks(read_table(spark, data_dir, "cities"))

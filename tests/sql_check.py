@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "expense_entries", "ledger_lines", "cities", "weather_responses",
+    "expense_entries", "ledger_lines", "cities", "weather_responses", "weather_requests",
     "city_weather", "connections", "connection_updates",
 ]
 

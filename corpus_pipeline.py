@@ -16,6 +16,9 @@ from tallyframe.session import work_dir
 
 #: Probability of the likeliest language below which a document is in none of them.
 SURE = 0.5
+#: Words in a row that make a passage long.  Many such passages have fewer bytes than the strings
+#: compared otherwise, which are needed where words are long or not set apart by spaces.
+LONG = 51
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def own_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long passages that also occur elsewhere; emptied ones go."""
-    found = repeats.without_repeats(docs).where("size(removed) > 0").select("doc_id", "kept")
+    found = repeats.without_repeats(docs, words=LONG).where("size(removed) > 0").select("doc_id", "kept")
     joined = docs.join(found, "doc_id", "left")
     # A cut may fall inside a character, whose rest is then no text.
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import blocks, prefix_hashes, prepare, segment_hashes, utf8
+from tallyframe.llm.arrays import blocks, prefix_hashes, prepare, segment_hashes, utf8, word_bounds, word_hashes
 from tallyframe.session import work_dir
 
 LENGTH = 400
@@ -31,6 +31,8 @@ ARRAY_STRETCHES = 1000
 LARGE_GROUP = 20_000
 #: Documents up to which the list of stretches to read again is broadcast.
 BROADCAST_ROWS = 1_000_000
+#: Bytes that stand for a word where runs of words are compared.
+WORD = 4
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,7 +48,7 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The stretches of each text: text, first and last start of a string, anchor and content hash."""
-    anchor = min(ANCHOR, length)
+    anchor = min(ANCHOR, max(1, length // 3))
     ends = np.repeat(offsets[1:], np.diff(offsets))
     if len(data) < length:
         return (*(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64), np.zeros(0, np.uint64))
@@ -222,26 +224,58 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.union(shared).union(single)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_runs(docs: DataFrame, words: int) -> DataFrame:
+    """Where documents hold runs of ``words`` words that also start anywhere else: (doc_id,
+    start, stop), counted in words.  Case and the white space between words make no difference.
+
+    Texts are compared as strings with a hash of ``WORD`` bytes for each word.  Hashes that
+    agree in part can lengthen a match by less than a word, which rounding takes off again."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("text"))
+            for a, b in blocks(offsets):
+                place = offsets[a : b + 1]
+                hashes, first = word_hashes(data[place[0] : place[-1]], place - place[0])
+                codes = (hashes >> np.uint64(64 - 8 * WORD)).astype(f"u{WORD}").tobytes()
+                texts = [codes[WORD * i : WORD * j] for i, j in zip(first.tolist(), first[1:].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[a:b].cast(pa.int64()), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    prepare(docs.sparkSession)
+    coded = docs.select("doc_id", "text").mapInArrow(code, "doc_id long, text binary")
+    start, stop = F.ceil(F.col("start") / WORD).alias("start"), F.floor(F.col("stop") / WORD).alias("stop")
+    return repeated_spans(coded, WORD * words).select("doc_id", start, stop).where(F.col("stop") - F.col("start") >= words)
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Every document without the bytes that repeat.
 
     ``docs`` needs doc_id (a whole number, unique) and text; other columns are ignored.  A byte
     goes if a string of ``length`` bytes that covers it also starts anywhere else, in the same
-    document or another, as the texts are given.  Returns doc_id, n_bytes, removed (merged
-    spans of bytes, start and stop) and kept (the other bytes, joined).  Null counts as empty;
-    texts shorter than ``length`` stay whole; a document given twice loses all."""
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    document or another, as the texts are given.  With ``words``, so do runs of that many words,
+    however short.  Returns doc_id, n_bytes, removed (merged spans of bytes, start and stop) and
+    kept (the other bytes, joined).  Null counts as empty; texts shorter than ``length``, and
+    than ``words``, stay whole; a document given twice loses all."""
+    found = repeated_spans(docs, length).withColumn("in_words", F.lit(False))
+    if words:
+        found = found.union(repeated_runs(docs, words).withColumn("in_words", F.lit(True)))
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "in_words")).alias("spans"))
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
         rows = []
         for begin, end, own in zip(offsets, offsets[1:], spans.to_pylist()):
+            places = [(s["start"], s["stop"]) for s in own or [] if not s["in_words"]]
+            if len(places) < len(own or []):
+                starts, ends, _ = word_bounds(data[begin:end], np.array([0, end - begin]))
+                places += [(int(starts[s["start"]]), int(ends[s["stop"] - 1])) for s in own if s["in_words"]]
             merged: list[dict] = []
-            for s in sorted(own or [], key=lambda s: s["start"]):
-                if merged and s["start"] <= merged[-1]["stop"]:
-                    merged[-1]["stop"] = max(merged[-1]["stop"], s["stop"])
+            for start, stop in sorted(places):
+                if merged and start <= merged[-1]["stop"]:
+                    merged[-1]["stop"] = max(merged[-1]["stop"], stop)
                 else:
-                    merged.append(s)
+                    merged.append({"start": start, "stop": stop})
             edges = [0, *(e for s in merged for e in (s["start"], s["stop"])), int(end - begin)]
             kept = b"".join(data[begin + a : begin + b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
             rows.append({"n_bytes": int(end - begin), "removed": merged, "kept": kept})

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyframe.llm import (
     byte_bpe, fingerprints, language, language_model, licenses, mixing, neighbours, quality, queries, repeats, shingle_join,
 )
@@ -80,6 +81,28 @@ def test_large_repeat_groups_give_the_same_spans(docs, monkeypatch):
     assert {(r.doc_id, bytes(r.kept)) for r in repeats.without_repeats(docs).collect()} == usual
 
 
+def test_repeated_runs_of_words_match_brute_force(spark):
+    short = "a bc d ef g hi jk l mn o".split()
+    runs = [" ".join(random.Random(seed).choices(short, k=count)) for seed, count in ((1, 51), (2, 50), (3, 90))]
+    texts = [f"{prose(20 + i, 30)} {run} {prose(40 + i, 30)}" for i, run in enumerate(runs * 2)]
+    texts += [runs[0].upper().replace(" ", "\n "), prose(60, 40) + " " + runs[2][40:], "a " * 120, None, ""]
+    words = {i: split(t) for i, t in enumerate(texts)}
+    times = collections.Counter(tuple(w[j : j + 51]) for w in words.values() for j in range(len(w) - 50))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for row in repeats.without_repeats(table, words=51).collect():
+        own = words[row.doc_id]
+        gone = {k for j in range(len(own) - 50) if times[tuple(own[j : j + 51])] > 1 for k in range(j, j + 51)}
+        assert split(bytes(row.kept).decode()) == [w for k, w in enumerate(own) if k not in gone], row.doc_id
+
+
+def test_corpus_loses_long_passages_of_short_words(spark):
+    passage = " ".join(random.Random(9).choices(["so", "it", "is", "not", "as", "we", "do"], k=60))
+    rows = [(i, f"{prose(70 + i, 40)} {passage}") for i in range(2)] + [(2, prose(80, 40))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    left = {r.doc_id: r.text.strip() for r in corpus_pipeline.own_text(spark, table, "").collect()}
+    assert left == {0: prose(70, 40), 1: prose(71, 40), 2: prose(80, 40)}
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {i: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if (w := split(t)) else set() for i, t in enumerate(TEXTS)}
     root = {i: i for i in sets}

@@ -168,7 +168,8 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     prepare(spark)
     folder = work_dir(spark, "language-model")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = -(-size // BLOCK_TEXT) or 1
+    # With fewer blocks, those held out would leave little or nothing to compare them with.
+    count = max(HELD_BLOCKS, -(-size // BLOCK_TEXT))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block")
     dealt = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"), block)
     bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())

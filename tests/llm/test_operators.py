@@ -126,6 +126,18 @@ def test_base_scores_match_counts_and_the_model_is_better(docs):
         assert math.isfinite(row.score) and row.score <= 0
 
 
+def test_small_corpora_learn_their_weights(spark, sf, monkeypatch):
+    known = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text")
+
+    def held_out():
+        scored = language_model.score_documents(known, F.col("doc_id") % 5 != 0)
+        return scored.where("doc_id % 5 = 0").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+
+    learned = held_out()
+    monkeypatch.setattr(language_model, "_weights", lambda *_: np.full((language_model.BUCKETS, 3), 1 / 3))
+    assert learned > held_out() + 0.01
+
+
 def test_mixture_meets_its_targets(docs):
     rows = mixing.mixture(docs).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))

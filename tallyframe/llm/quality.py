@@ -79,8 +79,10 @@ def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """Dictionary content: a stretch from a random place in each of many texts."""
-    chosen = [t.encode("utf-8", "replace") for t in texts[:DICTIONARY_TEXTS]]
+    """Dictionary content: a stretch from a random place in each of many texts, which are
+    spread evenly over all, as neighbours often come from the same source."""
+    count = min(len(texts), DICTIONARY_TEXTS)
+    chosen = [texts[len(texts) * i // count].encode("utf-8", "replace") for i in range(count)]
     length = DICTIONARY_BYTES // max(1, len(chosen))
     places = np.random.default_rng(1).random(len(chosen))
     stretches = [t[(a := int(p * max(0, len(t) - length))) : a + length] for t, p in zip(chosen, places)]

@@ -188,6 +188,13 @@ def test_languages_and_quality_are_learned(spark, sf, docs):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, judge).collect())
 
 
+def test_quality_dictionaries_hold_texts_from_the_whole_sample():
+    rows = [(f"part{i // 300} {prose(i + 5000 * kind, 20)}", kind) for kind in (0, 1) for i in range(3000)]
+    model = quality.fit(rows)
+    for dictionary in (model.good, model.bad):
+        assert [dictionary.count(b"part%d " % part) for part in range(10)] == [40] * 10
+
+
 def test_licenses_are_found_where_they_stand(docs):
     (row,) = licenses.scan_licenses(docs).collect()
     assert (row.doc_id, row.license, row.coverage, row.start, row.stop) == (13, "MIT", 1.0, 0, 30)

@@ -66,16 +66,18 @@ class Index:
                 open_[template] = (last[0], int(at))
 
 
-def align(text: list[int], template: list[int], start: int) -> tuple[int, int, int, int]:
+def align(text: list[int | None], template: list[int], start: int) -> tuple[int, int, int, int]:
     """Best local alignment near the diagonal on which the template begins at ``start``:
     its score, matched words, and first and last word of the text (exclusive).
 
-    A matched word counts 2, a gap or mismatch -1."""
+    A matched word counts 2, a gap or mismatch -1.  No alignment crosses a word that is None."""
     best = (0, 0, 0, 0)
     above: dict[int, tuple[int, int, int]] = {}
     for i, word in enumerate(template):
         row: dict[int, tuple[int, int, int]] = {}
         for j in range(max(0, start + i - BAND), min(len(text), start + i + BAND + 1)):
+            if text[j] is None:
+                continue
             score, matched, begin = above.get(j - 1, (0, 0, j))
             cell = (score + 2, matched + 1, begin) if text[j] == word else (score - 1, matched, begin)
             for other in (above.get(j), row.get(j - 1)):
@@ -135,9 +137,13 @@ def matches(words: np.ndarray, index: Index, min_coverage: float) -> list[tuple[
     text, found = words.tolist(), set()
     for template, start in index.candidates(ngram_hashes(words, RUN)):
         wanted = index.words[template]
-        _, matched, i, j = align(text, wanted, start)
-        if matched >= min_coverage * len(wanted):
+        left = text
+        while True:  # a short notice may stand in the band more than once
+            _, matched, i, j = align(left, wanted, start)
+            if not matched or matched < min_coverage * len(wanted):
+                break
             found.add((matched, matched / len(wanted), index.names[template], i, j))
+            left = [*left[:i], *[None] * (j - i), *left[j:]]
     kept: list[tuple] = []
     taken = np.zeros(len(text) + 1, bool)
     for matched, coverage, name, i, j in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):

@@ -200,6 +200,12 @@ def test_licenses_are_found_where_they_stand(docs):
     assert (row.doc_id, row.license, row.coverage, row.start, row.stop) == (13, "MIT", 1.0, 0, 30)
 
 
+def test_each_of_several_licence_notices_in_a_row_is_found(spark):
+    notice = "Released under the MIT License."
+    found = licenses.scan_licenses(spark.createDataFrame([(1, " ".join([notice] * 3))], "doc_id long, text string")).collect()
+    assert [(r.license, r.coverage, r.start, r.stop) for r in found] == [("MIT", 1.0, 32 * i, 32 * i + 30) for i in range(3)]
+
+
 @pytest.mark.parametrize("operator", [
     repeats.without_repeats, shingle_join.near_duplicates, mixing.mixture, mixing.mixed_documents, licenses.scan_licenses,
     fingerprints.compare_with_edits, lambda d: language_model.score_documents(d, F.lit(True)),

@@ -200,6 +200,23 @@ def test_licenses_are_found_where_they_stand(docs):
     assert (row.doc_id, row.license, row.coverage, row.start, row.stop) == (13, "MIT", 1.0, 0, 30)
 
 
+@pytest.mark.parametrize("name, passage", [
+    ("Apache-2.0", "2. Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor hereby "
+     "grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, "
+     "prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work"),
+    ("CC-BY-SA-4.0", "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-ShareAlike "
+     "4.0 International Public License (\"Public License\"). To the extent this Public License may be interpreted as a contract, "
+     "You are granted the Licensed Rights in consideration of Your acceptance of these terms and conditions"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+     "liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any "
+     "purpose, including commercial applications, and to alter it and redistribute it freely"),
+])
+def test_licence_terms_are_found_without_their_notice(name, passage):
+    data = np.frombuffer(f"{prose(3)} {passage} {prose(4)}".encode(), np.uint8)
+    words = licenses._words(data, np.array([0, len(data)]))[0]
+    assert [m[0] for m in licenses.matches(words, licenses.Index(licenses.TEMPLATES), 0.6)] == [name]
+
+
 def test_each_of_several_licence_notices_in_a_row_is_found(spark):
     notice = "Released under the MIT License."
     found = licenses.scan_licenses(spark.createDataFrame([(1, " ".join([notice] * 3))], "doc_id long, text string")).collect()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import (
+    alignment,
     byte_bpe,
     fingerprints,
     language,
@@ -18,9 +19,11 @@ from tallyframe.llm import (
     licenses,
     mixing,
     neighbours,
+    packing,
     quality,
     repeats,
     shingle_join,
+    whitening,
 )
 from tallyframe.llm.labelled import fold
 
@@ -106,3 +109,40 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes of every document."""
     return mixing.mixture(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each part of every document lies in sequences of 2,048 tokens; the id 1 ends a document."""
+    docs = _table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, vocabulary(tokenizer_dir), SPLIT_PATTERN, end=1, with_ids=False)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary correspond in every document."""
+    model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
+    docs = _table(spark, data_dir, "documents")
+    return alignment.align_documents(docs, vocabulary(tokenizer_dir), SPLIT_PATTERN, model.read_bytes())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight main components, scaled to unit variance, a row for each.
+
+    ``deviation`` is null where it doesn't fit in a long."""
+    vectors = whitening.usable(_table(spark, data_dir, "embeddings"))
+    model = whitening.fit(vectors)
+    if model is None:
+        parts, rows, error = F.array().cast("array<double>"), 0, 0.0
+        found = vectors.select("vec_id", F.lit(None).cast("long").alias("deviation"), parts.alias("whitened"))
+    else:
+        rows, error = model.rows, whitening.identity_error(vectors, model)
+        found = whitening.whiten(vectors, model)
+    explained = [float(v / model.total) for v in model.variances] if model else []
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

@@ -22,7 +22,7 @@ BLOCK_BYTES = 1 << 20
 
 #: Rows that Spark and Python exchange at once.  Texts are long and their lengths vary, so
 #: Spark's own choice, made for rows of numbers, would hold far more than a task needs.
-ROWS_AT_ONCE, BYTES_AT_ONCE = 1000, 16 << 20
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1000, 4 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -43,7 +43,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
             tables.append(np.multiply.accumulate(steps))
-        if size > 8 * BLOCK_BYTES:  # for one very long text; not kept
+        if size > BLOCK_BYTES + 1:  # for one very long text; not kept
             return tables[0], tables[1]
         _powers[:] = tables
     return _powers[0], _powers[1]

@@ -25,12 +25,15 @@ ORDERS = (1, 2, 3)
 FEATURE_BITS = 18
 #: Stretches the mean feature value, so that weights stay near one.
 SCALE = 20.0
+#: Bytes of text scored at once.  Each takes about a hundred bytes of memory meanwhile.
+SCORED_BYTES = 1 << 17
 
 
 @functools.cache
 def _letters() -> np.ndarray:
     """For each code point its lower-case letter, or 0 where it is none."""
-    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x110000)], np.uint32)
+    found = (ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x110000))
+    return np.fromiter(found, np.uint32, 0x110000)
 
 
 def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +168,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             best, score = np.full(len(texts), len(names) - 1), np.ones(len(texts))
             data, offsets = utf8(texts)
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, SCORED_BYTES):
                 part = offsets[a : b + 1]
                 found, lettered = model.probabilities(data[part[0] : part[-1]], part - part[0])
                 best[a:b] = np.where(lettered, found.argmax(axis=1), len(names) - 1)

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import blocks, prefix_hashes, prepare, segment_hashes, utf8, word_bounds, word_hashes
@@ -286,3 +286,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = N
     udf = F.arrow_udf(cut, "n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
     return joined.select("doc_id", udf("text", "spans").alias("found")).select("doc_id", "found.*")
+
+
+def whole_characters(kept: Column) -> Column:
+    """The text of bytes that were cut from a text: characters that a cut went through are left out."""
+
+    def decode(parts: pa.Array) -> pa.Array:
+        return pa.array([b if b is None else b.decode("utf-8", "ignore") for b in parts.to_pylist()], pa.string())
+
+    decode.__annotations__ = {"parts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(decode, "string")(kept)

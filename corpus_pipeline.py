@@ -36,12 +36,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def own_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long passages that also occur elsewhere; emptied ones go."""
-    found = repeats.without_repeats(docs, words=LONG).where("size(removed) > 0").select("doc_id", "kept")
-    joined = docs.join(found, "doc_id", "left")
-    # A cut may fall inside a character, whose rest is then no text.
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("kept").isNotNull(), rest).otherwise(F.col("text"))
-    left = joined.where(F.col("kept").isNull() | (F.length("kept") > 0)).withColumn("text", text)
+    found = repeats.without_repeats(docs, words=LONG).where("size(removed) > 0")
+    rest = found.select("doc_id", repeats.whole_characters(F.col("kept")).alias("_rest"))
+    joined = docs.join(rest, "doc_id", "left")
+    left = joined.where("_rest IS NULL OR _rest <> ''").withColumn("text", F.coalesce("_rest", "text"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -103,6 +103,15 @@ def test_corpus_loses_long_passages_of_short_words(spark):
     assert left == {0: prose(70, 40), 1: prose(71, 40), 2: prose(80, 40)}
 
 
+def test_cuts_keep_the_replacement_characters_a_text_already_has(spark):
+    """The repeated passage starts with the second byte of é, whose first byte is then no text."""
+    shared = "©" * 250
+    rows = [(0, "own � one é" + shared + " end", "a"), (1, "own two è" + shared + " tail �", "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.own_text(spark, table, "").collect()}
+    assert left == {0: "own � one end", 1: "own two ètail �"}
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {i: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if (w := split(t)) else set() for i, t in enumerate(TEXTS)}
     root = {i: i for i in sets}

@@ -10,17 +10,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_of, next_month
 from tallyframe.functions.money import DEFAULT_BUDGET, DEFAULT_MARGIN
 from tallyframe.operators import ledger as L
 from tallyframe.operators import quality as Q
-from tallyframe.sources.reports import write_html_reports
+from tallyframe.sources.documents import write_documents
+from tallyframe.sources.reports import current_report_totals, framed_report_lines, publish_html_reports
 from tallyframe.sources.tables import read_table
 from tallyframe.session import work_dir
 from tallyframe.sources.versioned import VersionedTable
 
 AS_OF = dt.date(2026, 6, 15)
+PUBLISH_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 BUDGET = DEFAULT_BUDGET
 MARGIN = DEFAULT_MARGIN
 PREVIEW_ROWS = 10
@@ -345,8 +348,7 @@ def expense_report_html(spark: SparkSession, data_dir: str, out_dir: str | None
     """Render each ledger's itemised report, write it as one UTF-8 HTML document
     per ledger (a new version under ``out_dir`` replaces the previous reports)
     and return the table lines: one row per entry, then the total."""
-    out = VersionedTable(spark, out_dir or work_dir(spark, "reports")).next_path()
-    return write_html_reports(entries(spark, data_dir), out)
+    return publish_html_reports(entries(spark, data_dir), VersionedTable(spark, out_dir or work_dir(spark, "reports")))
 
 
 _ESCAPED_CATEGORY = (
@@ -367,6 +369,24 @@ FROM expense_entries GROUP BY ledger_id
 """
 
 
+def expense_reports_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            cutoff: dt.datetime = PUBLISH_CUTOFF) -> DataFrame:
+    """Publish every ledger's report twice, first over the entries appended before ``cutoff``
+    and then over all, and return what the current reports say: one row per ledger with its
+    number of entry lines and its total.  Each run replaces all reports at once."""
+    store, e = VersionedTable(spark, out_dir or work_dir(spark, "published")), entries(spark, data_dir)
+    publish_html_reports(e.where(F.col("entered_at") < F.lit(cutoff)), store)
+    publish_html_reports(e, store)
+    return current_report_totals(store)
+
+
+EXPENSE_REPORTS_PUBLISH_SQL = """
+SELECT ledger_id, count(*) AS entry_lines,
+       '₹' || CAST(CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS VARCHAR) AS total
+FROM expense_entries GROUP BY ledger_id
+"""
+
+
 def expense_calculator_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            as_of: dt.date = AS_OF, budget=BUDGET, margin=MARGIN) -> DataFrame:
     """The calculator's run for every ledger.
@@ -377,10 +397,12 @@ def expense_calculator_run(spark: SparkSession, data_dir: str, out_dir: str | No
     reports without deleting them; returns the per-ledger statistics, month
     total and status."""
     e = entries(spark, data_dir)
-    out = VersionedTable(spark, out_dir or work_dir(spark, "calculator")).next_path()
+    store = VersionedTable(spark, out_dir or work_dir(spark, "calculator"))
+    out = store.next_path()
     L.monthly_totals(e).write.mode("errorifexists").parquet(f"{out}/monthly_totals")
     L.rank_categories(L.category_totals(e)).write.mode("errorifexists").parquet(f"{out}/category_totals")
-    write_html_reports(e, f"{out}/reports")
+    write_documents(framed_report_lines(e)[0], f"{out}/documents", "html")
+    store.complete(out)
     return L.calculator_summary(e, as_of, budget, margin)
 
 

@@ -38,22 +38,6 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def csv_profile(df: DataFrame, n: int = 10) -> DataFrame:
-    """One row per column of a loaded CSV: its inferred type, the row count, the
-    non-null count and up to ``n`` preview values.
-
-    Two bounded actions: one aggregate for the counts and one ``limit(n)`` for
-    the preview; only one row of figures per column reaches the driver."""
-    spark = df.sparkSession
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(df.columns)]).first()
-    preview = df.limit(n).agg(*[F.collect_list(F.col(f"`{c}`").cast("string")).alias(f"_pv{i}") for i, c in enumerate(df.columns)]).first()
-    rows = [
-        (c, df.schema[c].dataType.simpleString(), counts["_rows"], counts[f"_nn{i}"], preview[f"_pv{i}"] if preview else [])
-        for i, c in enumerate(df.columns)
-    ]
-    return spark.createDataFrame(rows, "column string, data_type string, rows bigint, non_null bigint, preview array<string>")
-
-
 def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
     """A city list CSV with the columns ``city, country, population``, found by name in any order and case.
 

@@ -45,6 +45,11 @@ class VersionedTable:
     def _path(self, v: int) -> str:
         return f"{self.root}/v={v:08d}"
 
+    def current_path(self) -> str | None:
+        """The folder of the newest complete version."""
+        v = self.version()
+        return None if v is None else self._path(v)
+
     def exists(self) -> bool:
         return self.version() is not None
 
@@ -74,10 +79,14 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{path}/data")
         for name, extra in (extras or {}).items():
             extra.write.mode("errorifexists").parquet(f"{path}/{name}")
-        log = self.spark.createDataFrame([(b,) for b in sorted(applied)], "batch_id string")
-        log.coalesce(1).write.mode("errorifexists").parquet(f"{path}/batches")
+        self.complete(path, applied)
         return self.spark.read.parquet(f"{path}/data")
 
+    def complete(self, path: str, batch_ids: set[str] | None = None) -> None:
+        """Make the version in ``path`` count, once all its files are written."""
+        log = self.spark.createDataFrame([(b,) for b in sorted(batch_ids or ())], "batch_id string")
+        log.coalesce(1).write.mode("errorifexists").parquet(f"{path}/batches")
+
     def read_extra(self, name: str) -> DataFrame | None:
         v = self.version()
         return None if v is None else self.spark.read.parquet(f"{self._path(v)}/{name}")

@@ -11,6 +11,7 @@ from tallyframe.functions.dates import month_start
 from tallyframe.functions.money import DEFAULT_BUDGET, DEFAULT_MARGIN, budget_status
 from tallyframe.operators.ledger import exact_sum, zero
 from tallyframe.schemas import EXPENSE_ENTRIES, LEDGER_LINES
+from tallyframe.sources.csv_files import numbered, stream_inbox
 from tallyframe.sources.ingest_store import IngestStore
 from tallyframe.streaming.common import batch_writer, latest_state, read_batches, read_stream, run
 
@@ -30,6 +31,18 @@ def ingest_lines(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
     run(lines, add, checkpoint, "append", state_partitions)
 
 
+def import_files(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> None:
+    """Import ledger CSV files as they arrive in an inbox (see ``sources.csv_files.read_inbox``).
+
+    The ingest store in ``out_dir`` keeps what ``import_ledger_files`` keeps."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        IngestStore(batch.sparkSession, out_dir, keep_deliveries=True).add(numbered(batch), batch_id)
+
+    run(stream_inbox(spark, inbox, max_files_per_trigger), add, checkpoint)
+
+
 def budget_status_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
                           budget=DEFAULT_BUDGET, margin=DEFAULT_MARGIN,
                           max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:

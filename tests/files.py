@@ -1,25 +1,11 @@
-"""Reading small per-ledger documents back in tests."""
+"""Reading published documents back in tests."""
 
 from __future__ import annotations
 
+from pathlib import Path
 
-def ledger_file_lines(spark, path: str, ledger_id: int) -> list[str]:
-    """One small ledger's document: its part files in write order (by write
-    job, then part number), concatenated."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/ledger_id={ledger_id}")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith("part-"):
-            number, job = name.split("-")[1], "-".join(name.split("-")[2:])
-            parts.append((job, int(number), status.getModificationTime(), status.getPath().toString()))
-    first_seen = {}
-    for job, _, mtime, _ in parts:
-        first_seen[job] = min(mtime, first_seen.get(job, mtime))
-    parts.sort(key=lambda p: (first_seen[p[0]], p[0], p[1]))
-    lines = []
-    for *_, file_path in parts:
-        lines.extend(r.value for r in spark.read.text(file_path).collect())
-    return lines
+
+def ledger_file_lines(store, ledger_id: int) -> list[str]:
+    """The lines of a ledger's current document, which is one file."""
+    (file,) = Path(store.current_path(), "documents", f"ledger_id={ledger_id}").glob("part-*")
+    return file.read_text(encoding="utf-8").removesuffix("\n").split("\n")

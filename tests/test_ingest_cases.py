@@ -119,6 +119,7 @@ def test_stored_ledger_round_trip_and_double_append(spark):
 
 def test_appending_to_ledger_files_adds_no_second_header(spark):
     from tallyframe.sources.reports import append_ledger_csv_files
+    from tallyframe.sources.versioned import VersionedTable
     from tests.files import ledger_file_lines
 
     first = spark.createDataFrame(
@@ -127,9 +128,9 @@ def test_appending_to_ledger_files_adds_no_second_header(spark):
     later = spark.createDataFrame(
         [(1, D("3.00"), "d", dt.date(2025, 1, 3), 2, AT), (3, D("4.00"), None, dt.date(2025, 1, 4), 2, AT)], EXPENSE_ENTRIES
     )
-    path = tempfile.mkdtemp(prefix="tallyframe-files-") + "/ledgers"
-    append_ledger_csv_files(first, path)
-    append_ledger_csv_files(later, path)
-    assert ledger_file_lines(spark, path, 1) == ["Amount,Category,Date", "1.00,a,2025-01-01", "3.00,d,2025-01-03"]
-    assert ledger_file_lines(spark, path, 2) == ["Amount,Category,Date", '2.00,"b,c",2025-01-02']
-    assert ledger_file_lines(spark, path, 3) == ["Amount,Category,Date", "4.00,,2025-01-04"]
+    store = VersionedTable(spark, tempfile.mkdtemp(prefix="tallyframe-files-"))
+    append_ledger_csv_files(first, store)
+    append_ledger_csv_files(later, store)
+    assert ledger_file_lines(store, 1) == ["Amount,Category,Date", "1.00,a,2025-01-01", "3.00,d,2025-01-03"]
+    assert ledger_file_lines(store, 2) == ["Amount,Category,Date", '2.00,"b,c",2025-01-02']
+    assert ledger_file_lines(store, 3) == ["Amount,Category,Date", "4.00,,2025-01-04"]

@@ -131,7 +131,8 @@ def test_spelling_variants(spark):
 
 
 def test_html_report_document_in_order(spark, tmp_path):
-    from tallyframe.sources.reports import HTML_HEAD, HTML_TAIL, write_html_reports
+    from tallyframe.sources.reports import HTML_HEAD, HTML_TAIL, publish_html_reports
+    from tallyframe.sources.versioned import VersionedTable
     from tests.files import ledger_file_lines
 
     rows = [
@@ -141,9 +142,9 @@ def test_html_report_document_in_order(spark, tmp_path):
         (3, D("2.00"), "tea 'n' \"cake\"", dt.date(2025, 1, 1)),
     ]
     entries = spark.createDataFrame([(*r, 1, T0) for r in rows], EXPENSE_ENTRIES)
-    path = str(tmp_path / "reports")
-    write_html_reports(entries, path)
-    assert ledger_file_lines(spark, path, 3) == HTML_HEAD + [
+    store = VersionedTable(spark, str(tmp_path))
+    publish_html_reports(entries, store)
+    assert ledger_file_lines(store, 3) == HTML_HEAD + [
         "<tr><td></td><td></td><td></td></tr>",
         "<tr><td>tea &#39;n&#39; &quot;cake&quot;</td><td>₹-1.50</td><td>2025-01-01</td></tr>",
         "<tr><td>tea &#39;n&#39; &quot;cake&quot;</td><td>₹2.00</td><td>2025-01-01</td></tr>",

@@ -401,7 +401,7 @@ def expense_calculator_run(spark: SparkSession, data_dir: str, out_dir: str | No
     out = store.next_path()
     L.monthly_totals(e).write.mode("errorifexists").parquet(f"{out}/monthly_totals")
     L.rank_categories(L.category_totals(e)).write.mode("errorifexists").parquet(f"{out}/category_totals")
-    write_documents(framed_report_lines(e)[0], f"{out}/documents", "html")
+    write_documents(framed_report_lines(e)[0], f"{out}/reports", "html")
     store.complete(out)
     return L.calculator_summary(e, as_of, budget, margin)
 

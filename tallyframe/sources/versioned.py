@@ -70,11 +70,11 @@ class VersionedTable:
         return self._path((listed[-1][0] if listed else 0) + 1)
 
     def commit(self, df: DataFrame, batch_ids: set[str] | None = None,
-               extras: dict[str, DataFrame] | None = None) -> DataFrame:
+               extras: dict[str, DataFrame] | None = None, anew: bool = False) -> DataFrame:
         """Write ``df`` (and any ``extras``, such as a quarantine, beside it) as
         the next version and return the data as read back.  Nothing existing is
-        overwritten or removed."""
-        applied = self.applied_batches() | set(batch_ids or ())
+        overwritten or removed.  A version made ``anew`` starts a new list of batches."""
+        applied = (set() if anew else self.applied_batches()) | set(batch_ids or ())
         path = self.next_path()
         df.write.mode("errorifexists").parquet(f"{path}/data")
         for name, extra in (extras or {}).items():

@@ -16,7 +16,9 @@ from tallyframe.schemas import CITIES
 from tallyframe.sources import jdbc
 from tallyframe.sources.history import LengthLimitError, append_history
 from tallyframe.sources.weather_http import lookup, lookup_with_retries
+from tallyframe.operators import ledger as L
 from tallyframe.operators import weather as W
+from tallyframe.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
 
@@ -48,6 +50,23 @@ def test_monthly_totals_upsert_applies_batch_once(spark, sf):
     assert a == b
 
 
+def test_monthly_totals_count_rows_stored_late(spark, odd, tmp_path):
+    """Rows are stored in several files, a later file holding rows entered long before."""
+    whole = read_table(spark, odd, "expense_entries")
+    part = F.pmod(F.xxhash64("session_id", "amount"), F.lit(3))
+
+    def stored():
+        rows = L.monthly_totals(read_table(spark, str(tmp_path), "expense_entries"))
+        return sorted(map(tuple, rows.select("ledger_id", "month", "entries", "total").collect()), key=repr)
+
+    for i, year in enumerate((2026, 2027, 2020)):
+        whole.where(part == i).repartition(2).write.mode("append").parquet(f"{tmp_path}/expense_entries.parquet")
+        for _ in range(2):
+            cutoff = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
+            found = ingest_jobs.monthly_totals_upsert(spark, str(tmp_path), f"{tmp_path}/totals", cutoff)
+            assert sorted(map(tuple, found.collect()), key=repr) == stored()
+
+
 def test_jdbc_round_trip_keeps_nulls(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -166,7 +185,7 @@ def test_calculator_runs_write_new_versions(spark):
     versions = sorted(os.listdir(root))
     assert versions == ["v=00000001", "v=00000002"]
     for v in versions:
-        assert sorted(os.listdir(f"{root}/{v}")) == ["category_totals", "monthly_totals", "reports"]
+        assert sorted(os.listdir(f"{root}/{v}")) == ["batches", "category_totals", "monthly_totals", "reports"]
     reports = [d for d in os.listdir(f"{root}/v=00000001/reports") if d.startswith("ledger_id=")]
     assert len(reports) == len(first)
 

@@ -13,7 +13,7 @@ from tallyframe.operators.ledger import exact_sum, zero
 from tallyframe.schemas import EXPENSE_ENTRIES, LEDGER_LINES
 from tallyframe.sources.csv_files import numbered, stream_inbox
 from tallyframe.sources.ingest_store import IngestStore
-from tallyframe.streaming.common import batch_writer, latest_state, read_batches, read_stream, run
+from tallyframe.streaming.common import batch_writer, keyed_state, read_stream, run
 
 
 def ingest_lines(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
@@ -57,12 +57,12 @@ def budget_status_updates(spark: SparkSession, inbox: str, out_dir: str, checkpo
     def project(batch: DataFrame) -> DataFrame:
         return batch.withColumn("status", budget_status("total", budget, margin))
 
-    run(totals, batch_writer({out_dir: project}), checkpoint, "update", state_partitions)
+    run(totals, batch_writer({out_dir: project}, ["ledger_id", "month"]), checkpoint, "update", state_partitions)
 
 
 def budget_status_state(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = StructType().add("ledger_id", "long").add("month", "date").add("total", "decimal(28,2)").add("status", "string")
-    return latest_state(read_batches(spark, out_dir, schema), ["ledger_id", "month"])
+    return keyed_state(spark, out_dir, schema, ["ledger_id", "month"]).drop("batch_id")
 
 
 def category_total_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
@@ -72,9 +72,9 @@ def category_total_updates(spark: SparkSession, inbox: str, out_dir: str, checkp
     totals = entries.groupBy("ledger_id", "category").agg(
         F.count(F.lit(1)).alias("entries"), exact_sum().alias("total")
     )
-    run(totals, batch_writer({out_dir: lambda b: b}), checkpoint, "update", state_partitions)
+    run(totals, batch_writer({out_dir: lambda b: b}, ["ledger_id", "category"]), checkpoint, "update", state_partitions)
 
 
 def category_totals_state(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = StructType().add("ledger_id", "long").add("category", "string").add("entries", "long").add("total", "decimal(28,2)")
-    return latest_state(read_batches(spark, out_dir, schema), ["ledger_id", "category"])
+    return keyed_state(spark, out_dir, schema, ["ledger_id", "category"]).drop("batch_id")

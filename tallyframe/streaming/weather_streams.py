@@ -8,7 +8,10 @@ from pyspark.sql.types import StructType
 
 from tallyframe.operators import weather as W
 from tallyframe.schemas import RESPONSES
-from tallyframe.streaming.common import batch_writer, latest_state, read_batches, read_stream, run, without_batch
+from tallyframe.streaming.common import batch_writer, keyed_state, read_batches, read_stream, run, without_batch
+
+#: What an observation is of.
+OBSERVED = ["run_date", "city", "country"]
 
 
 def observation_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoint: str,
@@ -19,12 +22,12 @@ def observation_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoin
     latest fetch, wins, and repeated responses change nothing (the pick is a
     maximum).  Unusable responses go to ``out_dir/quarantine`` once each."""
     responses = read_stream(spark, inbox, RESPONSES, max_files_per_trigger)
-    best = W.usable(responses).groupBy("run_date", "city", "country").agg(
+    best = W.usable(responses).groupBy(*OBSERVED).agg(
         F.max(F.struct("attempt", "fetched_at", "temperature", "weather_description")).alias("_b")
     )
     obs = best.select("run_date", "city", "country", "_b.temperature", "_b.weather_description")
-    run(obs, batch_writer({f"{out_dir}/observations": lambda b: b}), f"{checkpoint}/observations", "update",
-        state_partitions)
+    write = batch_writer({f"{out_dir}/observations": lambda b: b}, OBSERVED)
+    run(obs, write, f"{checkpoint}/observations", "update", state_partitions)
 
     rejected = W.with_payload(responses.dropDuplicates(W.RESPONSE_COLUMNS)).where(F.col("reason").isNotNull())
     quarantine = rejected.select("run_date", "city", "country", "attempt", "status", "fetched_at", "reason")
@@ -35,7 +38,7 @@ def observation_updates(spark: SparkSession, inbox: str, out_dir: str, checkpoin
 def observation_state(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = StructType().add("run_date", "date").add("city", "string").add("country", "string") \
         .add("temperature", "double").add("weather_description", "string")
-    return latest_state(read_batches(spark, f"{out_dir}/observations", schema), ["run_date", "city", "country"])
+    return keyed_state(spark, f"{out_dir}/observations", schema, OBSERVED).drop("batch_id")
 
 
 def observation_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from decimal import Decimal as D
 
 from tallyframe.operators import ledger as L
 from tallyframe.schemas import EXPENSE_ENTRIES, LEDGER_LINES
+from tallyframe.sources import ingest_store
 from tallyframe.sources.ingest_store import IngestStore
+from tallyframe.streaming import common
 from tallyframe.streaming import ledger_streams as LS
 
 BASE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -105,6 +107,37 @@ def test_replayed_batch_is_read_once(spark):
     assert rows == [(0, 1, "a"), (0, 1, "a"), (0, 2, "b"), (1, 2, "b")]
 
 
+def test_reads_go_through_few_batches_however_many_there_were(spark, tmp_path, monkeypatch):
+    """State and log stay the same when earlier batches are folded, also over a restart."""
+    monkeypatch.setattr(common, "FOLD_BATCHES", 3)
+    monkeypatch.setattr(ingest_store, "FOLD_BATCHES", 3)
+    read = []
+    usual = common.complete_attempts
+
+    def counted(*args):
+        read.append(len(found := usual(*args)))
+        return found
+
+    inbox, lines = f"{tmp_path}/inbox", f"{tmp_path}/lines"
+    text = ["Amount,Category,Date", "1.00,a,2025-01-01"]
+    for start in (0, 6):
+        for i in range(start, start + 6):
+            _entries(spark, ROWS[i % len(ROWS) :] if i < 11 else ROWS, i).coalesce(1).write.mode("append").parquet(inbox)
+            files = [(1, f"f{i % 8}.csv", n + 1, line, BASE + dt.timedelta(hours=i)) for n, line in enumerate(text)]
+            spark.createDataFrame(files, LEDGER_LINES).coalesce(1).write.mode("append").parquet(lines)
+        LS.budget_status_updates(spark, inbox, f"{tmp_path}/budget", f"{tmp_path}/ck", max_files_per_trigger=1)
+        LS.ingest_lines(spark, lines, f"{tmp_path}/out", f"{tmp_path}/ck_lines", max_files_per_trigger=1)
+    monkeypatch.setattr(common, "complete_attempts", counted)
+    monkeypatch.setattr(ingest_store, "complete_attempts", counted)
+    state = {(r.ledger_id, r.month): (r.total, r.status) for r in LS.budget_status_state(spark, f"{tmp_path}/budget").collect()}
+    batch = L.monthly_budget_status(spark.read.parquet(inbox)).collect()
+    assert state == {(r.ledger_id, r.month): (r.total, r.status) for r in batch}
+    log = IngestStore(spark, f"{tmp_path}/out").files().collect()
+    assert sorted((r.file_name, r.lines, r.arrived_at.hour) for r in log) == [(f"f{i}.csv", 2, i) for i in range(8)]
+    assert len(read) == 2 and max(read) <= 4
+    assert IngestStore(spark, f"{tmp_path}/out").ledger().count() == 8
+
+
 def test_weather_observation_stream_handles_late_and_repeated_responses(spark):
     from tallyframe.operators import weather as W
     from tallyframe.schemas import RESPONSES

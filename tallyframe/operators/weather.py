@@ -272,3 +272,39 @@ def last_load_per_day(history: DataFrame) -> DataFrame:
     side = F.broadcast(last) if last.count() <= BROADCAST_ROW_LIMIT else last
     joined = history.join(side, (day == F.col("_day")) & (F.col("created_at") == F.col("_last")))
     return joined.select(*history.columns)
+
+
+#: Microseconds of a run that are swept together.
+SWEPT = 600_000_000
+
+
+def rate_limit_breaches(requests: DataFrame) -> DataFrame:
+    """Per run: its requests, those refused as too many, and those sent while a refusal of the
+    same run had asked to wait (its Retry-After header, in seconds from the response on).
+
+    Beginnings and ends of waits and the requests are put in order of time, and a running sum
+    tells how many waits are open.  It starts anew every ten minutes from the sums of the
+    stretches before, so a run of any size is spread over many tasks."""
+    once = requests.distinct()
+    sent, refused = F.unix_micros("sent_at"), F.col("status") == 429
+    named = F.filter("headers", lambda h: F.lower(h["name"]) == "retry-after")
+    asked = F.transform(named, lambda h: F.when(F.trim(h["value"]).rlike("^[0-9]{1,9}$"), F.trim(h["value"]).try_cast("long")))
+    waits = once.where(refused & F.col("duration_ms").isNotNull()).select(
+        "run_date", (sent + F.col("duration_ms") * 1000).alias("begin"), F.array_max(asked).alias("seconds")
+    ).where("seconds > 0")
+    edges = waits.select("run_date", F.inline(F.array(
+        F.struct(F.col("begin").alias("time"), F.lit(1).alias("opened")),
+        F.struct((F.col("begin") + F.col("seconds") * 1_000_000).alias("time"), F.lit(-1).alias("opened")),
+    )))
+    sends = once.select("run_date", sent.alias("time"), F.lit(0).alias("opened"), refused.alias("limited"), F.lit(1).alias("request"))
+    events = sends.unionByName(edges, allowMissingColumns=True).withColumn("stretch", F.floor(F.col("time") / SWEPT))
+    before = Window.partitionBy("run_date").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("run_date", "stretch").agg(F.sum("opened").alias("change")).select(
+        "run_date", "stretch", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried")
+    )
+    # All edges at a time count before the requests sent at it, whatever their order.
+    so_far = Window.partitionBy("run_date", "stretch").orderBy("time").rangeBetween(Window.unboundedPreceding, 0)
+    swept = events.join(carried, ["run_date", "stretch"]).withColumn("open", F.col("carried") + F.sum("opened").over(so_far))
+    return swept.where("request = 1").groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("limited").alias("limited"), F.count_if(F.col("open") > 0).alias("breaches")
+    )

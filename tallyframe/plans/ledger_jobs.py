@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_of, next_month
 from tallyframe.functions.money import DEFAULT_BUDGET, DEFAULT_MARGIN
+from tallyframe.operators import habits as H
 from tallyframe.operators import ledger as L
 from tallyframe.operators import quality as Q
 from tallyframe.sources.documents import write_documents
@@ -550,3 +551,45 @@ SELECT *, {_status_sql('CAST(projected_total AS DECIMAL(38,2))')} AS predicted_s
 
 
 BUDGET_BREACH_PREDICTION_SQL = _prediction_sql(AS_OF, 3)
+
+
+def recurring_expenses(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
+    """Rent, subscriptions and other categories with spending in several months in a row."""
+    return H.recurring(entries(spark, data_dir), min_months)
+
+
+RECURRING_EXPENSES_SQL = """
+WITH m AS (SELECT ledger_id, category, CAST(date_trunc('month', entry_date) AS DATE) AS month, sum(amount) AS s
+           FROM expense_entries WHERE category IS NOT NULL AND entry_date IS NOT NULL GROUP BY ALL HAVING sum(amount) > 0),
+r AS (SELECT *, year(month) * 12 + month(month) - row_number() OVER (PARTITION BY ledger_id, category ORDER BY month) AS run FROM m)
+SELECT ledger_id, category, min(month) AS first_month, max(month) AS last_month, count(*) AS months,
+       CAST(sum(s) AS DECIMAL(28,2)) AS total
+FROM r GROUP BY ledger_id, category, run HAVING count(*) >= 3
+"""
+
+
+def unusual_expenses(spark: SparkSession, data_dir: str, factor: int = 10, min_rows: int = 5) -> DataFrame:
+    """Likely typing errors: expenses far above what the ledger usually spends in the category."""
+    columns = ["ledger_id", "amount", "category", "entry_date", "session_id", "entered_at"]
+    return H.unusual(entries(spark, data_dir).select(columns), factor, min_rows)
+
+
+UNUSUAL_EXPENSES_SQL = """
+WITH g AS (SELECT ledger_id, category, amount, count(*) OVER (PARTITION BY ledger_id, category) AS n,
+                  count(*) OVER (PARTITION BY ledger_id, category ORDER BY amount) AS up_to
+           FROM expense_entries WHERE amount > 0 AND category IS NOT NULL),
+u AS (SELECT ledger_id, category, min(amount) AS usual FROM g WHERE 2 * up_to >= n AND n >= 5 GROUP BY ALL)
+SELECT ledger_id, amount, category, entry_date, session_id, entered_at, usual
+FROM expense_entries JOIN u USING (ledger_id, category) WHERE amount > 10 * usual
+"""
+
+
+def missing_category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested category for every expense stored without one."""
+    columns = ["ledger_id", "amount", "entry_date", "session_id", "entered_at", "category"]
+    return H.missing_categories(entries(spark, data_dir).select(columns))
+
+
+def category_suggestion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good those suggestions are on held-out entries, beside a constant guess."""
+    return H.suggestion_accuracy(entries(spark, data_dir))

@@ -256,6 +256,24 @@ FROM q FULL JOIN r USING (run_date)
 """
 
 
+def weather_rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily run: lookups sent while the weather service had asked it to wait."""
+    return W.rate_limit_breaches(read_table(spark, data_dir, "weather_requests"))
+
+
+WEATHER_RATE_LIMIT_BREACHES_SQL = """
+WITH q AS (SELECT DISTINCT * FROM weather_requests),
+h AS (SELECT run_date, epoch_us(sent_at) + duration_ms * 1000 AS begins, unnest(headers) AS header
+      FROM q WHERE status = 429 AND duration_ms IS NOT NULL),
+w AS (SELECT run_date, begins, begins + CAST(trim(header.value, ' ') AS BIGINT) * 1000000 AS ends
+      FROM h WHERE lower(header.name) = 'retry-after' AND regexp_full_match(trim(header.value, ' '), '[0-9]{1,9}'))
+SELECT run_date, count(*) AS requests, count(*) FILTER (WHERE status = 429) AS limited,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.run_date = q.run_date
+                                      AND epoch_us(q.sent_at) >= begins AND epoch_us(q.sent_at) < ends)) AS breaches
+FROM q GROUP BY run_date
+"""
+
+
 def cities_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven checks of the city list before a run."""
     return Q.city_checks(read_table(spark, data_dir, "cities"))

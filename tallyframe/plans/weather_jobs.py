@@ -19,7 +19,7 @@ from tallyframe.operators import weather as W
 from tallyframe.schemas import CITIES, RESPONSES
 from tallyframe.session import work_dir
 from tallyframe.sources.history import append_history, check_lengths, stamped
-from tallyframe.sources.tables import is_missing_path, read_table
+from tallyframe.sources.tables import is_missing_path, read_table, table_path
 from tallyframe.sources.versioned import VersionedTable
 
 RUN_DATE = dt.date(2026, 6, 30)
@@ -47,9 +47,15 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_responses(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
-    """A run's stored responses; none when no lookup was ever stored, so that cities get null weather."""
+    """A run's stored responses (see :func:`stored_responses`)."""
+    return stored_responses(spark, table_path(data_dir, "weather_responses"), run_date)
+
+
+def stored_responses(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
+    """A run's responses in a store; none when no lookup was ever stored, so that cities get null
+    weather.  The looked-up city may be called ``city``, ``name`` or ``city_name``."""
     try:
-        found = responses(spark, data_dir)
+        found = Q.normalize_key(spark.read.parquet(path))
     except AnalysisException as exc:
         if not is_missing_path(exc):
             raise
@@ -463,5 +469,5 @@ def daily_job(
     Q.require_rows(cities, "city list")
     if make_transport is not None:
         lookup_with_retries(W.lookup_requests(cities), make_transport, run_date, responses_store, max_attempts)
-    stored = spark.read.parquet(responses_store).where(F.col("run_date") == F.lit(run_date))
+    stored = stored_responses(spark, responses_store, run_date)
     return _load_run(cities, stored, history_path, run_date, as_of or dt.datetime.now(dt.timezone.utc))

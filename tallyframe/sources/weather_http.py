@@ -38,11 +38,16 @@ from tallyframe.session import checkpoint_root, ship_package
 class HttpTransport:
     """GET ``base_url?q=<query>&appid=<key>&units=metric`` with a timeout.
 
-    Use ``lambda attempt: HttpTransport(url)`` as the transport factory."""
+    Use ``lambda attempt: HttpTransport(url)`` as the transport factory.  The request holds
+    the key, so the address must be an ``https`` one, and the key must be set."""
 
     def __init__(self, base_url: str, key_variable: str = "WEATHER_API_KEY", timeout: float = 10.0):
+        if not base_url.lower().startswith("https://"):
+            raise ValueError("The weather service's address must start with https://")
         self.base_url = base_url
         self.key = os.environ.get(key_variable, "")
+        if not self.key:
+            raise ValueError(f"The variable {key_variable} holds no key for the weather service")
         self.timeout = timeout
 
     def get(self, query: str) -> tuple[int | None, str | None, str | None]:

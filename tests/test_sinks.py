@@ -15,7 +15,7 @@ from tallyframe.plans import ingest_jobs, weather_jobs
 from tallyframe.schemas import CITIES
 from tallyframe.sources import jdbc
 from tallyframe.sources.history import LengthLimitError, append_history
-from tallyframe.sources.weather_http import lookup, lookup_with_retries
+from tallyframe.sources.weather_http import HttpTransport, lookup, lookup_with_retries
 from tallyframe.operators import ledger as L
 from tallyframe.operators import weather as W
 from tallyframe.sources.tables import read_table
@@ -162,6 +162,37 @@ def test_history_dedup_is_idempotent(spark, sf):
     assert once.count() < read_table(spark, sf, "city_weather").count()
 
 
+def test_jdbc_snapshot_delivered_again_leaves_each_row_once(spark):
+    """From many partitions, with equal rows, beside an earlier snapshot that stays."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    cities = spark.createDataFrame([(f"c{i // 2}", "NO", i // 2) for i in range(40)], CITIES).repartition(8)
+    for as_of in (AS_OF, AS_OF + dt.timedelta(days=1), AS_OF + dt.timedelta(days=1)):
+        jdbc.deliver_snapshot(cities, "city_weather", url, props, as_of)
+    back = [tuple(r)[:3] for r in jdbc.read_back(spark, "city_weather", url, props).collect()]
+    assert sorted(back) == sorted(2 * [tuple(r) for r in cities.collect()])
+
+
+def test_lookups_refuse_plain_http_and_a_missing_key(monkeypatch):
+    """The key is made up for the test."""
+    monkeypatch.setenv("MADE_UP_KEY", "k")
+    with pytest.raises(ValueError):
+        HttpTransport("http://weather.example/data", "MADE_UP_KEY")
+    with pytest.raises(ValueError):
+        HttpTransport("https://weather.example/data", "UNSET_MADE_UP_KEY")
+    assert HttpTransport("https://weather.example/data", "MADE_UP_KEY").key == "k"
+
+
+@pytest.mark.parametrize("key", ["name", "city_name"])
+def test_daily_run_takes_responses_under_other_key_names(spark, odd, tmp_path, key):
+    read_table(spark, odd, "cities").write.parquet(f"{tmp_path}/cities.parquet")
+    renamed = read_table(spark, odd, "weather_responses").withColumnRenamed("city", key)
+    renamed.write.parquet(f"{tmp_path}/weather_responses.parquet")
+    found = weather_jobs.city_weather_daily_run(spark, str(tmp_path))
+    assert found.exceptAll(weather_jobs.city_weather_daily_run(spark, odd)).count() == 0
+    assert found.where("temperature IS NOT NULL").count() > 0
+
+
 def test_jdbc_snapshot_refuses_over_long_values(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -325,3 +325,20 @@ def session_summary(entries: DataFrame) -> DataFrame:
         F.min("entered_at").alias("first_entered_at"),
         F.max("entered_at").alias("last_entered_at"),
     )
+
+
+def budget_alerts(entries: DataFrame, budget=DEFAULT_BUDGET, margin=DEFAULT_MARGIN) -> DataFrame:
+    """When each month of a ledger first came close to and over budget, as entries were appended,
+    and whether the month had closed by then (``missed``).
+
+    Running sums go over the times at which entries of a month were appended, not over entries."""
+    group = ["ledger_id", "month"]
+    dated = entries.where(F.col("entry_date").isNotNull())
+    steps = dated.groupBy("ledger_id", month_start("entry_date").alias("month"), "entered_at").agg(exact_sum().alias("added"))
+    so_far = F.sum("added").over(Window.partitionBy(*group).orderBy("entered_at"))
+    totals = steps.select(*group, "entered_at", F.coalesce(so_far, zero()).cast("decimal(28,2)").alias("total"))
+    reached = with_status(totals, "total", budget, margin).where("status <> 'within'").groupBy(*group, "status").agg(
+        F.min("entered_at").alias("reached_at"), F.min_by("total", "entered_at").alias("total")
+    )
+    closed = F.unix_date(F.add_months("month", 1)).cast("long") * 86_400_000_000
+    return reached.withColumn("missed", F.unix_micros("reached_at") >= closed)

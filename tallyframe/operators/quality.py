@@ -103,6 +103,16 @@ def spelling_variants(entries: DataFrame) -> DataFrame:
     )
 
 
+def standard_spellings(entries: DataFrame) -> DataFrame:
+    """Category texts to replace and, for each, the spelling most entries of its canonical form
+    have (of equally frequent ones the first by code point): category and standard."""
+    ship_package(entries.sparkSession)
+    texts = entries.where(F.col("category").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("entries"))
+    forms = texts.withColumn("canonical", canonical_category("category")).where(F.col("canonical") != "")
+    most = F.min_by("category", F.struct(-F.col("entries"), "category")).over(Window.partitionBy("canonical"))
+    return forms.select("category", most.alias("standard")).where(F.col("category") != F.col("standard"))
+
+
 CITY_CHECKS = [
     "null_city", "null_country", "null_population", "repeated_row",
     "shared_name", "bad_country", "outer_blanks",

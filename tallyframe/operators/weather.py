@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import utc_date, utc_month
@@ -308,3 +308,56 @@ def rate_limit_breaches(requests: DataFrame) -> DataFrame:
     return swept.where("request = 1").groupBy("run_date").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("limited").alias("limited"), F.count_if(F.col("open") > 0).alias("breaches")
     )
+
+
+#: Days before and after a gap whose temperatures estimate it.
+NEAR_DAYS = 10
+PLACE = ["city", "country"]
+
+
+def _daily(history: DataFrame) -> DataFrame:
+    """Sum and number of a place's temperatures on each UTC day; a null country is a value."""
+    finite = F.when(F.abs("temperature") < float("inf"), F.col("temperature"))
+    return history.where("city IS NOT NULL").groupBy(*PLACE, utc_date("created_at").alias("day")).agg(
+        F.sum(finite).alias("sum"), F.count(finite).alias("count")
+    )
+
+
+def estimated_days(history: DataFrame) -> DataFrame:
+    """For each place and UTC day of the history the ``estimate`` of its temperature, the mean of
+    the days around it, and the ``average`` of the place, which serves where those have none.
+
+    Windows run over days, not rows: a place has one of each, however often runs were loaded."""
+    place = Window.partitionBy(*PLACE)
+    near = place.orderBy(F.unix_date("day")).rangeBetween(-NEAR_DAYS, NEAR_DAYS)
+
+    def mean(window) -> Column:
+        return F.try_divide(F.sum("sum").over(window), F.sum("count").over(window))
+
+    means = _daily(history).select(*PLACE, "day", mean(near).alias("near"), mean(place).alias("average"))
+    return means.select(*PLACE, "day", F.coalesce("near", "average").alias("estimate"), "average")
+
+
+def _with_estimates(rows: DataFrame, days: DataFrame) -> DataFrame:
+    days = days.withColumnsRenamed({"city": "_city", "country": "_country", "day": "_day"})
+    same = (F.col("city") == F.col("_city")) & F.col("country").eqNullSafe(F.col("_country"))
+    return rows.join(days, same & (utc_date("created_at") == F.col("_day")), "left")
+
+
+def missing_temperatures(history: DataFrame) -> DataFrame:
+    """Every history row of a city without a temperature, with an estimate of it."""
+    missing = history.where("city IS NOT NULL AND temperature IS NULL").select(*PLACE, "created_at")
+    return _with_estimates(missing, estimated_days(history)).select(*PLACE, "created_at", "estimate")
+
+
+def estimate_errors(history: DataFrame) -> DataFrame:
+    """Mean absolute error in degrees of the estimates, and of the place's average, on a tenth of
+    the places' days held out from both: tested, estimate_error and average_error."""
+    held = F.pmod(F.xxhash64(*PLACE, utc_date("created_at")), F.lit(10)) == 0
+    hidden = history.withColumn("temperature", F.when(~held, F.col("temperature")))
+    known = history.where(held & F.col("city").isNotNull() & (F.abs("temperature") < float("inf")))
+    both = _with_estimates(known, estimated_days(hidden)).where("average IS NOT NULL")
+    return both.agg(
+        F.count(F.lit(1)).alias("tested"), F.avg(F.abs(F.col("estimate") - F.col("temperature"))).alias("estimate_error"),
+        F.avg(F.abs(F.col("average") - F.col("temperature"))).alias("average_error"),
+    )

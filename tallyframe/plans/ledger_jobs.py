@@ -593,3 +593,41 @@ def missing_category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame
 def category_suggestion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good those suggestions are on held-out entries, beside a constant guess."""
     return H.suggestion_accuracy(entries(spark, data_dir))
+
+
+def budget_alert_history(spark: SparkSession, data_dir: str, budget=BUDGET, margin=MARGIN) -> DataFrame:
+    """When each month came close to or over budget, and which alerts came after it had closed."""
+    return L.budget_alerts(entries(spark, data_dir), budget, margin)
+
+
+BUDGET_ALERT_HISTORY_SQL = f"""
+WITH t AS (SELECT DISTINCT ledger_id, CAST(date_trunc('month', entry_date) AS DATE) AS month, entered_at,
+             CAST(coalesce(sum(amount) OVER (PARTITION BY ledger_id, date_trunc('month', entry_date) ORDER BY entered_at), 0)
+                  AS DECIMAL(28,2)) AS total
+           FROM expense_entries WHERE entry_date IS NOT NULL),
+s AS (SELECT *, {_status_sql('total')} AS status FROM t)
+SELECT ledger_id, month, status, min(entered_at) AS reached_at, arg_min(total, entered_at) AS total,
+       timezone('UTC', min(entered_at)) >= month + INTERVAL 1 MONTH AS missed
+FROM s WHERE status <> 'within' GROUP BY ledger_id, month, status
+"""
+
+
+def ledger_category_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger with one spelling per category as a new version of the table in
+    ``out_dir``, with the list of replaced spellings beside it (``replaced``), and return it."""
+    e = entries(spark, data_dir)
+    standards = Q.standard_spellings(e)
+    cleaned = e.join(standards, "category", "left").withColumn("category", F.coalesce("standard", "category"))
+    return VersionedTable(spark, out_dir or work_dir(spark, "cleaned")).commit(
+        cleaned.select(*e.columns), extras={"replaced": standards}
+    )
+
+
+LEDGER_CATEGORY_CLEANUP_SQL = """
+WITH c AS (SELECT category, count(*) AS n,
+             lower(regexp_replace(nfc_normalize(category), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS form
+           FROM expense_entries WHERE category IS NOT NULL GROUP BY category),
+s AS (SELECT category, first_value(category) OVER (PARTITION BY form ORDER BY n DESC, category) AS standard FROM c WHERE form <> '')
+SELECT ledger_id, amount, coalesce(s.standard, e.category) AS category, entry_date, session_id, entered_at
+FROM expense_entries e LEFT JOIN s ON e.category = s.category
+"""

@@ -8,6 +8,8 @@ stored responses, so retrying a load never repeats an HTTP request.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from pyspark.sql.utils import AnalysisException
 from tallyframe.operators import quality as Q
 from tallyframe.operators.keyed import latest_per_key, upsert_replace
 from tallyframe.operators import weather as W
-from tallyframe.schemas import CITIES, RESPONSES
+from tallyframe.schemas import CITIES, HISTORY, HISTORY_LIMITS, RESPONSES
 from tallyframe.session import work_dir
-from tallyframe.sources.history import append_history, check_lengths, stamped
+from tallyframe.sources.history import append_history, check_lengths, ensure_history, stamped
 from tallyframe.sources.tables import is_missing_path, read_table, table_path
 from tallyframe.sources.versioned import VersionedTable
 
@@ -471,3 +473,51 @@ def daily_job(
         lookup_with_retries(W.lookup_requests(cities), make_transport, run_date, responses_store, max_attempts)
     stored = stored_responses(spark, responses_store, run_date)
     return _load_run(cities, stored, history_path, run_date, as_of or dt.datetime.now(dt.timezone.utc))
+
+
+def missing_temperature_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for each temperature that the weather history lacks."""
+    return W.missing_temperatures(history(spark, data_dir))
+
+
+def temperature_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far such estimates are off on held-out temperatures, beside the place's average."""
+    return W.estimate_errors(history(spark, data_dir))
+
+
+def backfill_history(cities: DataFrame, stored: DataFrame, history_path: str) -> DataFrame:
+    """Append the daily runs that never reached the history, from their stored responses.
+
+    A run is missing when no history row was loaded on its day (UTC); its rows get midnight of
+    that day as load time.  A run with a value over the history's length limits is left out
+    whole and listed under ``<history_path>_left_out``.  All runs are appended by one write, so a
+    job that stops early appends none, and a second job nothing more.  Returns the appended rows."""
+    spark = cities.sparkSession
+    Q.require_rows(cities, "city list")
+    loaded = ensure_history(spark, history_path).select(F.to_date(F.to_utc_timestamp("created_at", F.current_timezone())).alias("run_date"))
+    missing = stored.select("run_date").distinct().join(loaded.distinct(), "run_date", "left_anti")
+    days = [row.run_date for row in missing.orderBy("run_date").collect()]  # one for each day at most
+    found = W.observations(stored.where(F.col("run_date").isin(days)))
+    runs = cities.withColumn("run_date", F.explode(F.array(*map(F.lit, days)).cast("array<date>")))
+    path = work_dir(spark, "backfill")
+    runs.join(found.drop("country"), ["run_date", "city"], "left").write.parquet(path)
+    rows = spark.read.parquet(path)
+    too_long = reduce(or_, [F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in HISTORY_LIMITS.items()])
+    left_out = rows.where(too_long).select("run_date").distinct()
+    left_out.write.mode("append").parquet(f"{history_path}_left_out")
+    kept = rows.join(left_out, "run_date", "left_anti")
+    loads = kept.withColumn("created_at", F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86_400))
+    loads = loads.select(*[f.name for f in HISTORY.fields])
+    loads.write.mode("append").parquet(history_path)
+    return loads
+
+
+CITY_WEATHER_BACKFILL_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_date FROM weather_responses
+              WHERE run_date NOT IN (SELECT CAST(timezone('UTC', created_at) AS DATE) FROM city_weather)),
+r AS (SELECT runs.run_date, c.city, c.country, c.population, o.temperature, o.weather_description
+      FROM runs CROSS JOIN cities c LEFT JOIN {_observations_sql()} o ON o.run_date = runs.run_date AND o.city = c.city)
+SELECT city, country, population, temperature, weather_description, timezone('UTC', CAST(run_date AS TIMESTAMP)) AS created_at
+FROM r WHERE run_date NOT IN (
+  SELECT run_date FROM r WHERE length(city) > 100 OR length(country) > 2 OR length(weather_description) > 100)
+"""

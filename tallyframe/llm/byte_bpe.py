@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from tallyframe.llm.arrays import in_parts, prepare
 
 #: Pieces up to this many bytes are merged directly.
 LEAF_BYTES = 24
+#: Longer windows are merged with a heap.
+LONG_BYTES = 100
 #: Distinct pieces whose encoding a task remembers.
 KEPT_PIECES = 200_000
 
@@ -43,6 +46,8 @@ class BytePairs:
 
     def _merge(self, piece: bytes) -> list[bytes]:
         """Merge the pair of lowest rank, leftmost first, until none is left."""
+        if len(piece) > LONG_BYTES:
+            return self._merge_long(piece)
         parts = [piece[i : i + 1] for i in range(len(piece))]
         ranks = self.ranks
         while len(parts) > 1:
@@ -56,6 +61,27 @@ class BytePairs:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _merge_long(self, piece: bytes) -> list[bytes]:
+        """The same, with the pairs in a heap."""
+        ranks, size = self.ranks, len(piece)
+        parts: list[bytes | None] = [piece[i : i + 1] for i in range(size)]
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        pairs = [(rank, i) for i in range(size - 1) if (rank := ranks.get(piece[i : i + 2])) is not None]
+        heapq.heapify(pairs)
+        while pairs:
+            rank, i = heapq.heappop(pairs)
+            j = after[i]
+            if parts[i] is None or j == size or ranks.get(parts[i] + parts[j]) != rank:
+                continue  # one of the two has been merged since
+            parts[i], parts[j], after[i] = parts[i] + parts[j], None, after[j]
+            before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < size:
+                    rank = ranks.get(parts[left] + parts[right])
+                    if rank is not None:
+                        heapq.heappush(pairs, (rank, left))
+        return [part for part in parts if part is not None]
+
     def _is_stable(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens are the encoding of their own bytes."""
         known = self._stable.get((left, right))
@@ -76,17 +102,21 @@ class BytePairs:
             wider_right = j < len(right) and not self._is_stable(window[-1], right[j])
             if not wider_left and not wider_right:
                 return left[: len(left) - i] + window + right[j:]
-            i, j = min(len(left), i + wider_left), min(len(right), j + wider_right)
+            # Twice as wide each time, as a change may run through all tokens.
+            i, j = min(len(left), i << wider_left), min(len(right), j << wider_right)
 
-    def _tree(self, piece: bytes) -> list[bytes]:
+    def _tree(self, piece: bytes, known: dict[bytes, list[bytes]]) -> list[bytes]:
+        """Encode the halves and join them; equal parts, as in a run of one character, only once."""
         if len(piece) <= LEAF_BYTES:
             return self._merge(piece)
-        half = len(piece) // 2
-        return self._join(self._tree(piece[:half]), self._tree(piece[half:]))
+        if piece not in known:
+            half = len(piece) // 2
+            known[piece] = self._join(self._tree(piece[:half], known), self._tree(piece[half:], known))
+        return known[piece]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of text."""
-        return [self.ranks[token] for token in self._tree(piece)]
+        return [self.ranks[token] for token in self._tree(piece, {})]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of a sequence of ids, joined up a tree of halves for long ones."""

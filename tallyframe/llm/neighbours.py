@@ -58,8 +58,9 @@ class Shard:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, vectors = ids[order], vectors[order]
-        self.vectors, self.which = np.unique(vectors, axis=0, return_inverse=True)
-        self.which = self.which.reshape(-1)
+        distinct, seen, which = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+        by_id = np.argsort(seen)  # distinct vectors in the order of their smallest ids
+        self.vectors, self.which = distinct[by_id], np.argsort(by_id)[which.reshape(-1)]
         lengths = (self.vectors**2).sum(axis=1)
         self.length = float(lengths.max(initial=0))
         rest = np.sqrt(np.maximum(0, self.length - lengths))
@@ -119,13 +120,21 @@ class Shard:
         """Merge a leaf's best rows into those that the asked queries have."""
         want = score.shape[1]
         products = queries[asked] @ self.vectors[rows].T
-        names = np.broadcast_to(rows, products.shape)
-        if products.shape[1] > want:
-            top = np.argpartition(-products, want - 1, axis=1)[:, :want]
-            products, names = np.take_along_axis(products, top, 1), np.take_along_axis(names, top, 1)
+        products, names = _largest(products, np.broadcast_to(rows, products.shape), want)
         both, who = np.hstack([score[asked], products]), np.hstack([found[asked], names])
-        top = np.argpartition(-both, want - 1, axis=1)[:, :want]
-        score[asked], found[asked] = np.take_along_axis(both, top, 1), np.take_along_axis(who, top, 1)
+        score[asked], found[asked] = _largest(both, who, want)
+
+
+def _largest(values: np.ndarray, names: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` largest values of each row and their names; of equal values those with smaller names."""
+    if values.shape[1] <= count:
+        return values, names
+    top = np.argpartition(-values, count - 1, axis=1)[:, :count]
+    least = np.take_along_axis(values, top, 1).min(axis=1)
+    tied = np.flatnonzero((values >= least[:, None]).sum(axis=1) > count)
+    if len(tied):
+        top[tied] = np.lexsort((names[tied], -values[tied]))[:, :count]
+    return np.take_along_axis(values, top, 1), np.take_along_axis(names, top, 1)
 
 
 def usable(vector: Column) -> Column:

@@ -63,6 +63,13 @@ def test_bpe_joins_are_exact_for_any_piece():
         assert pairs.encode(piece.encode()) == known.encode_ordinary(piece)
 
 
+@pytest.mark.parametrize("piece", ["=" * 300_001, "a" * 300_001, "ab=" * 70_000, "漢字é" * 20_000], ids=["=", "a", "ab=", "漢"])
+def test_bpe_encodes_very_long_pieces(piece):
+    ranks = queries.vocabulary()
+    known = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    assert byte_bpe.BytePairs(ranks).encode(piece.encode()) == known.encode_ordinary(piece)
+
+
 def test_repeats_match_brute_force(docs):
     starts = collections.Counter(t[i : i + 400] for t in ((x or "").encode() for x in TEXTS) for i in range(len(t) - 399))
     for row in repeats.without_repeats(docs).collect():
@@ -182,6 +189,28 @@ def test_neighbours_are_exact_without_slack(spark):
         assert ids == [i for i in np.lexsort((np.arange(1500), -scores)) if i != q][:10]
 
 
+def test_equally_near_vectors_rank_by_their_ids(spark):
+    vectors = np.random.default_rng(5).integers(0, 2, size=(1300, 10)).astype(float)
+    vectors[:, 0] = 1
+    table = spark.createDataFrame([(i * 7 % 1300, vectors[i * 7 % 1300].tolist()) for i in range(1300)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    for r in neighbours.nearest(table, table.where("vec_id % 50 = 0"), k=20, slack=1.0, shard_rows=700).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    assert len(found) == 26
+    for q, ids in found.items():
+        scores = (vectors * vectors[q]).sum(axis=1)
+        assert ids == [i for i in np.lexsort((np.arange(1300), -scores)) if i != q][:20]
+
+
+def test_most_neighbours_are_found_with_the_usual_slack(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    asked = table.where("vec_id % 20 = 0")
+    near, exact = (
+        {(r.query_id, r.vec_id) for r in neighbours.nearest(table, asked, **slack).collect()} for slack in ({}, {"slack": 1.0})
+    )
+    assert len(near & exact) >= 0.9 * len(exact)
+
+
 def test_languages_and_quality_are_learned(spark, sf, docs):
     known = spark.read.parquet(f"{sf}/documents.parquet")
     even = known.where("doc_id % 2 = 0")

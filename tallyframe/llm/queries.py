@@ -74,12 +74,14 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur elsewhere too."""
-    found = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    """What is left of every document without the 400-byte strings that occur elsewhere too, and how
+    many of its words are in passages of over 50 words that occur elsewhere, however short."""
+    docs = _table(spark, data_dir, "documents")
+    found = repeats.without_repeats(docs).join(repeats.passage_words(docs), "doc_id", "left")
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"), F.coalesce("passage_words", F.lit(0)).alias("passage_words"),
     )
 
 

@@ -27,10 +27,15 @@ LENGTH = 400
 ANCHOR = 128
 #: Stretches of one suffix array, about.
 ARRAY_STRETCHES = 1000
-#: Different stretches with one anchor beyond which their strings are dealt out one by one.
-LARGE_GROUP = 20_000
+#: Different stretches with one anchor beyond which their strings are dealt out one by one: some megabytes.
+LARGE_GROUP = 5_000
 #: Documents up to which the list of stretches to read again is broadcast.
 BROADCAST_ROWS = 1_000_000
+#: Spark's setting to delete a query's shuffle files when it ends.  Tables in between are written
+#: and read again, so nothing needs these files, which together are larger than the texts.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Words in a row that make a long passage.  Many such passages have fewer than ``LENGTH`` bytes.
+PASSAGE = 51
 #: Bytes that stand for a word where runs of words are compared.
 WORD = 4
 
@@ -67,33 +72,47 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return texts, first - offsets[texts], last - offsets[texts], hashes[owner[first]], segment_hashes(sums, first, last + length)
 
 
-def suffix_array(pieces: list[bytes], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces' joined bytes (separators are -1), their suffixes in order and, for each, the
-    length it has in common with the one before, by prefix doubling up to twice ``most`` bytes."""
-    sizes = np.array([len(p) + 1 for p in pieces])
-    text = np.frombuffer(b"".join(p + b"\0" for p in pieces), np.uint8).astype(np.int64)
+def suffix_array(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces' joined bytes (separators are -1), suffixes of them in order and, for each, the
+    length it has in common with the one before, or 0 below ``length``.
+
+    Suffixes are left out at which no maximal repeat can begin: those whose first ``length`` bytes
+    are nowhere else, and those where all equal strings have the same byte before them."""
+    joined = b"".join(piece + b"\0" for piece in pieces)
+    sizes = np.array([len(piece) + 1 for piece in pieces])
     breaks = np.cumsum(sizes) - 1
+    text = np.frombuffer(joined, np.uint8).astype(np.int16)
     text[breaks] = -1
-    rank = text.copy()
-    rank[breaks] = 256 + np.arange(len(pieces))  # each separator differs from all else
-    levels, width = [rank], 1
-    while width < most:
-        after = np.append(rank[width:], np.full(min(width, len(rank)), -1))[: len(rank)]
-        rank = np.unique((rank << 32) + after + 1, return_inverse=True)[1].reshape(-1)
-        levels.append(rank)
-        width *= 2
-    order = np.argsort(rank, kind="stable")
-    one, other, common = order[:-1].copy(), order[1:].copy(), np.zeros(len(order), np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        step = 1 << level
-        for _ in range(2 if step >= most else 1):
-            inside = np.maximum(one, other) < len(text)
-            same = np.zeros(len(one), bool)
-            same[inside] = levels[level][one[inside]] == levels[level][other[inside]]
-            common[1:][same] += step
-            one[same] += step
-            other[same] += step
-    return text, order, common
+    sums = prefix_hashes(np.frombuffer(joined, np.uint8))
+
+    counts = np.maximum(sizes - length, 0)
+    starts = np.arange(counts.sum()) + np.repeat(breaks + 1 - sizes - np.cumsum(counts) + counts, counts)
+    if not len(starts):
+        return text, starts, starts
+    hashes = segment_hashes(sums, starts, starts + length)
+    order = np.argsort(hashes)
+    hashes, starts = hashes[order], starts[order]
+    heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    times = np.diff(np.append(heads, len(starts)))
+    before = text[starts - 1]  # before the first piece comes the last separator
+    least = np.minimum.reduceat(before, heads)
+    begins = (times > 1) & ((least < 0) | (least != np.maximum.reduceat(before, heads)))
+    chosen = np.repeat(begins, times)
+    starts, groups = starts[chosen], np.repeat(np.arange(len(heads)), times)[chosen]
+
+    ends = breaks[np.searchsorted(breaks, starts)]
+    rows = sorted(
+        (group, joined[start + length : end], start, end)
+        for group, start, end in zip(groups.tolist(), starts.tolist(), ends.tolist())
+    )
+    groups, starts, ends = (np.array([row[i] for row in rows], np.int64) for i in (0, 2, 3))
+    one, other, same = starts[:-1], starts[1:], groups[1:] == groups[:-1]
+    low, high = np.where(same, length, 0), np.where(same, np.minimum(ends[:-1] - one, ends[1:] - other), 0)
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        equal = segment_hashes(sums, one, one + middle) == segment_hashes(sums, other, other + middle)
+        low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
+    return text, starts, np.append(np.zeros(min(1, len(starts)), np.int64), low)
 
 
 def maximal_repeats(
@@ -123,7 +142,7 @@ def maximal_repeats(
 
 def _shared_spans(pieces: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """For each piece its stretches that occur elsewhere in the pieces too, merged."""
-    text, order, common = suffix_array(pieces, max(map(len, pieces)))
+    text, order, common = suffix_array(pieces, length)
     edges = np.zeros(len(text) + 1, np.int64)
     for size, places in maximal_repeats(text, order, common, length):
         np.add.at(edges, places, 1)
@@ -181,20 +200,26 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     folder = work_dir(spark, "repeats")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
+        before = spark.conf.get(SHUFFLE_CLEANUP)
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            table.write.parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     table = stored(_stretch_table(docs, length), "stretches")
     contents = table.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(F.struct("doc_id", "first", "last")).alias("place")
+        F.count(F.lit(1)).alias("rows"), *(F.first(c).alias(c) for c in ("doc_id", "first", "last"))
     )
     contents = stored(contents.withColumn("rows", F.col("rows").cast("long")), "contents")
     anchors = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    again = contents.where("rows > 1").select("anchor", "content")
-    whole = table.join(again, ["anchor", "content"]).select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
+    again = contents.where("rows > 1").select("content")
+    whole = table.join(again, "content", "left_semi").select(
+        "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
 
     open_ = contents.join(anchors, "anchor").select(
-        "place.*", "anchor", "rows", (F.col("kinds") > LARGE_GROUP).alias("large")
+        "doc_id", "first", "last", "anchor", "rows", (F.col("kinds") > LARGE_GROUP).alias("large")
     )
     open_ = stored(open_, "open")
     pieces = stored(_cut_out(docs, open_, length), "pieces")
@@ -206,7 +231,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         ) if n == 1 for a, b in found]
         return pd.DataFrame(spans, columns=["doc_id", "start", "stop"]).astype("int64")
 
-    shared = pieces.where("NOT large").groupBy(F.pmod("anchor", F.lit(arrays))).applyInPandas(
+    shared = pieces.where("NOT large").select("doc_id", "first", "rows", "anchor", "piece").groupBy(F.pmod("anchor", F.lit(arrays))).applyInPandas(
         compare, "doc_id long, start long, stop long")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +246,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     each = pieces.where("large").mapInArrow(strings, "doc_id long, start long, string long")
     often = each.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("string")
     single = each.join(often, "string").select("doc_id", "start", (F.col("start") + length).alias("stop"))
-    return whole.union(shared).union(single)
+    return stored(whole.union(shared).union(single), "spans")
 
 
 def repeated_runs(docs: DataFrame, words: int) -> DataFrame:
@@ -248,6 +273,18 @@ def repeated_runs(docs: DataFrame, words: int) -> DataFrame:
     return repeated_spans(coded, WORD * words).select("doc_id", start, stop).where(F.col("stop") - F.col("start") >= words)
 
 
+def passage_words(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
+    """How many words of a document are in runs of ``words`` words that also start anywhere else:
+    (doc_id, passage_words), only for documents with such runs."""
+    spans = repeated_runs(docs, words).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    none = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("words"))
+    total = F.aggregate("spans", none, lambda so_far, span: F.struct(
+        F.greatest(so_far["seen"], span["stop"]).alias("seen"),
+        (so_far["words"] + F.greatest(span["stop"] - F.greatest(so_far["seen"], span["start"]), F.lit(0))).alias("words"),
+    ))
+    return spans.select("doc_id", total["words"].alias("passage_words"))
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Every document without the bytes that repeat.
 

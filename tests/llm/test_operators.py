@@ -82,6 +82,23 @@ def test_repeats_match_brute_force(docs):
         assert sum(s.stop - s.start for s in row.removed) == gone.sum()
 
 
+def test_maximal_repeats_match_brute_force():
+    draw = random.Random(6)
+    for _ in range(200):
+        pieces = ["".join(draw.choices("abc", k=draw.randrange(3, 16))).encode() for _ in range(draw.randrange(2, 7))]
+        joined, places = b"".join(p + b"|" for p in pieces), collections.defaultdict(list)
+        for i in range(len(joined)):
+            for j in range(i + 3, joined.index(b"|", i) + 1):
+                places[joined[i:j]].append(i)
+        known = set()
+        for string, found in places.items():
+            edges = [[joined[i - 1 : i] for i in found], [joined[i + len(string) :][:1] for i in found]]
+            if len(found) > 1 and all(len(set(e)) > 1 or e[0] in (b"", b"|") for e in edges):
+                known.add((len(string), *found))
+        result = repeats.maximal_repeats(*repeats.suffix_array(pieces, 3), 3)
+        assert {(int(size), *sorted(at.tolist())) for size, at in result} == known
+
+
 def test_large_repeat_groups_give_the_same_spans(docs, monkeypatch):
     usual = {(r.doc_id, bytes(r.kept)) for r in repeats.without_repeats(docs).collect()}
     monkeypatch.setattr(repeats, "LARGE_GROUP", 1)
@@ -96,9 +113,11 @@ def test_repeated_runs_of_words_match_brute_force(spark):
     words = {i: split(t) for i, t in enumerate(texts)}
     times = collections.Counter(tuple(w[j : j + 51]) for w in words.values() for j in range(len(w) - 50))
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    counts = {r.doc_id: r.passage_words for r in repeats.passage_words(table).collect()}
     for row in repeats.without_repeats(table, words=51).collect():
         own = words[row.doc_id]
         gone = {k for j in range(len(own) - 50) if times[tuple(own[j : j + 51])] > 1 for k in range(j, j + 51)}
+        assert counts.get(row.doc_id, 0) == len(gone)
         assert split(bytes(row.kept).decode()) == [w for k, w in enumerate(own) if k not in gone], row.doc_id
 
 

@@ -16,9 +16,6 @@ from tallyframe.session import work_dir
 
 #: Probability of the likeliest language below which a document is in none of them.
 SURE = 0.5
-#: Words in a row that make a passage long.  Many such passages have fewer bytes than the strings
-#: compared otherwise, which are needed where words are long or not set apart by spaces.
-LONG = 51
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +32,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def own_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the long passages that also occur elsewhere; emptied ones go."""
-    found = repeats.without_repeats(docs, words=LONG).where("size(removed) > 0")
+    """Documents without the long passages that also occur elsewhere; emptied ones go.
+
+    Passages are looked for by words, and by bytes where words are long or not set apart by spaces."""
+    found = repeats.without_repeats(docs, words=repeats.PASSAGE).where("size(removed) > 0")
     rest = found.select("doc_id", repeats.whole_characters(F.col("kept")).alias("_rest"))
     joined = docs.join(rest, "doc_id", "left")
     left = joined.where("_rest IS NULL OR _rest <> ''").withColumn("text", F.coalesce("_rest", "text"))

@@ -14,13 +14,22 @@ from tallyframe.operators.ledger import exact_sum
 GROUP = ["ledger_id", "category"]
 #: Contexts a category is learned in, the most telling first, and the entries each needs.
 CONTEXTS = ((("ledger_id", "size"), 8), (("size",), 1), (("all",), 1))
+#: Entries that one task groups, on average.
+TASK_ROWS = 500_000
+
+
+def _tasks(entries: DataFrame) -> int:
+    """In how many partitions to group entries, so that a task's memory doesn't grow with the table."""
+    return max(entries.sparkSession.sparkContext.defaultParallelism, -(-entries.count() // TASK_ROWS))
 
 
 def recurring(entries: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of at least ``min_months`` calendar months in a row in which a ledger spent on a
     category: first_month, last_month, months and total.  Refunds count against spending."""
-    dated = entries.where("category IS NOT NULL AND entry_date IS NOT NULL")
-    months = dated.groupBy(*GROUP, month_start("entry_date").alias("month")).agg(exact_sum().alias("total")).where("total > 0")
+    tasks = _tasks(entries)
+    dated = entries.where("category IS NOT NULL AND entry_date IS NOT NULL").withColumn("month", month_start("entry_date"))
+    by_month = dated.repartition(tasks, *GROUP, "month").groupBy(*GROUP, "month")
+    months = by_month.agg(exact_sum().alias("total")).where("total > 0").repartition(tasks, *GROUP)
     place = F.row_number().over(Window.partitionBy(*GROUP).orderBy("month"))
     # Months in a row differ from their places by the same number.
     number = F.year("month") * 12 + F.month("month")

@@ -5,8 +5,10 @@ plans that do not need it."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from tallyframe.functions.dates import in_month
+from tallyframe.operators import habits
 from tallyframe.plans import ledger_jobs, weather_jobs
 from tallyframe.sources.tables import read_table
 
@@ -55,3 +57,10 @@ def test_numbering_uses_no_window_over_rows(spark, sf):
     rows = read_table(spark, sf, "expense_entries").select("ledger_id", "entry_date", "category", "amount")
     p = plan(number_within(rows, ["ledger_id"], ["entry_date", "category", "amount"]))
     assert "Window " not in p and "WindowGroupLimit" not in p, p
+
+
+def test_recurring_costs_are_found_in_more_tasks_for_more_entries(spark, sf, monkeypatch):
+    e = read_table(spark, sf, "expense_entries")
+    monkeypatch.setattr(habits, "TASK_ROWS", -(-e.count() // 37))
+    shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\)", plan(habits.recurring(e)))
+    assert len(shuffles) == 2 and {n for _, n in shuffles} == {"37"}

@@ -83,7 +83,8 @@ def suggest_categories(learned: DataFrame, wanted: DataFrame) -> DataFrame:
     It is the most frequent category of ``learned`` among entries of the same ledger and about
     the same amount; where they are few, among such amounts in all ledgers; else among all."""
     key = F.coalesce(_sized(F.col("amount")), F.lit(-(1 << 20)))
-    learned = learned.where(_categorised()).withColumn("size", key)
+    tasks = _tasks(learned)
+    learned = learned.where(_categorised()).withColumn("size", key).repartition(tasks, "ledger_id", "size")
     counts = learned.groupBy("ledger_id", "size", "category").agg(F.count(F.lit(1)).alias("times")).withColumn("all", F.lit(0))
     found = wanted.withColumns({"size": key, "all": F.lit(0)})
     for i, (context, needed) in enumerate(CONTEXTS):

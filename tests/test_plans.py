@@ -64,3 +64,9 @@ def test_recurring_costs_are_found_in_more_tasks_for_more_entries(spark, sf, mon
     monkeypatch.setattr(habits, "TASK_ROWS", -(-e.count() // 37))
     shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\)", plan(habits.recurring(e)))
     assert len(shuffles) == 2 and {n for _, n in shuffles} == {"37"}
+
+
+def test_categories_are_learned_in_more_tasks_for_more_entries(spark, sf, monkeypatch):
+    e = read_table(spark, sf, "expense_entries")
+    monkeypatch.setattr(habits, "TASK_ROWS", -(-e.count() // 37))
+    assert re.search(r"hashpartitioning\(ledger_id#\d+L?, size#\d+L?, 37\)", plan(habits.missing_categories(e)))

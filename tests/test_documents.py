@@ -12,7 +12,7 @@ from tallyframe.plans import ledger_jobs
 from tallyframe.schemas import EXPENSE_ENTRIES
 from tallyframe.sources import documents, reports
 from tallyframe.sources.versioned import VersionedTable
-from tests.files import ledger_file_lines
+from tests.files import ledger_file_lines, most_tasks
 
 AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -70,3 +70,9 @@ def test_result_does_not_depend_on_the_cutoff(spark, odd):
         for year in (2000, 2100)
     ]
     assert found[0] == found[1]
+
+
+def test_current_documents_are_listed_in_few_tasks(spark, tmp_path):
+    store = VersionedTable(spark, str(tmp_path))
+    documents.publish(spark.range(100).selectExpr("id AS ledger_id", "1L AS line_no", "'text' AS line"), store)
+    assert most_tasks(spark, "documents", lambda: documents.current_lines(store)) <= 4 * spark.sparkContext.defaultParallelism

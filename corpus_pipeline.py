@@ -35,8 +35,8 @@ def own_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long passages that also occur elsewhere; emptied ones go.
 
     Passages are looked for by words, and by bytes where words are long or not set apart by spaces."""
-    found = repeats.without_repeats(docs, words=repeats.PASSAGE).where("size(removed) > 0")
-    rest = found.select("doc_id", repeats.whole_characters(F.col("kept")).alias("_rest"))
+    found = repeats.without_repeats(docs, words=repeats.PASSAGE, as_text=True).where("size(removed) > 0")
+    rest = found.select("doc_id", F.col("kept").alias("_rest"))
     joined = docs.join(rest, "doc_id", "left")
     left = joined.where("_rest IS NULL OR _rest <> ''").withColumn("text", F.coalesce("_rest", "text"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

@@ -11,12 +11,12 @@ occurrences differ in the byte before them, with all their occurrences.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import blocks, prefix_hashes, prepare, segment_hashes, utf8, word_bounds, word_hashes
@@ -38,6 +38,9 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PASSAGE = 51
 #: Bytes that stand for a word where runs of words are compared.
 WORD = 4
+#: How tasks get strings and their offsets from a column of texts.  They do it where they use the
+#: strings, as a step of its own would take each task another Python worker.
+Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -157,10 +160,10 @@ def _shared_spans(pieces: list[bytes], length: int) -> list[list[tuple[int, int]
     return found
 
 
-def _stretch_table(docs: DataFrame, length: int) -> DataFrame:
+def _stretch_table(docs: DataFrame, length: int, read: Reader) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column("text"))
+            data, offsets = read(batch.column("text"))
             ids = batch.column("doc_id").cast(pa.int64()).to_numpy()
             for a, b in blocks(offsets):
                 place = offsets[a : b + 1]
@@ -172,7 +175,7 @@ def _stretch_table(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, first long, last long, anchor long, content long")
 
 
-def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def _cut_out(docs: DataFrame, wanted: DataFrame, length: int, read: Reader) -> DataFrame:
     """The bytes of the ``wanted`` stretches (doc_id, first, last, anchor, rows, large)."""
     fields = ["first", "last", "anchor", "rows", "large"]
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("places"))
@@ -180,7 +183,7 @@ def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column("text"))
+            data, offsets = read(batch.column("text"))
             rows = []
             for doc_id, begin, places in zip(batch.column("doc_id").to_pylist(), offsets, batch.column("places").to_pylist()):
                 for p in places:
@@ -192,9 +195,10 @@ def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return chosen.mapInArrow(cut, "doc_id long, first long, last long, anchor long, rows long, large boolean, piece binary")
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, read: Reader = utf8) -> DataFrame:
     """Where documents hold strings of ``length`` bytes that also start anywhere else:
-    (doc_id, start, stop) in bytes of the UTF-8 text; spans of a document may overlap."""
+    (doc_id, start, stop) in bytes of what ``read`` makes of the text, by default its UTF-8 bytes;
+    spans of a document may overlap."""
     spark = docs.sparkSession
     prepare(spark)
     folder = work_dir(spark, "repeats")
@@ -208,7 +212,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             spark.conf.set(SHUFFLE_CLEANUP, before)
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
-    table = stored(_stretch_table(docs, length), "stretches")
+    table = stored(_stretch_table(docs, length, read), "stretches")
     contents = table.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("rows"), *(F.first(c).alias(c) for c in ("doc_id", "first", "last"))
     )
@@ -222,7 +226,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "doc_id", "first", "last", "anchor", "rows", (F.col("kinds") > LARGE_GROUP).alias("large")
     )
     open_ = stored(open_, "open")
-    pieces = stored(_cut_out(docs, open_, length), "pieces")
+    pieces = stored(_cut_out(docs, open_, length, read), "pieces")
     arrays = max(1, pieces.where("NOT large").count() // ARRAY_STRETCHES)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -249,28 +253,27 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return stored(whole.union(shared).union(single), "spans")
 
 
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text as a string with a hash of ``WORD`` bytes for each word, and the strings' offsets."""
+    data, offsets = utf8(texts)
+    codes, counts = [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)]
+    for a, b in blocks(offsets):
+        place = offsets[a : b + 1]
+        hashes, first = word_hashes(data[place[0] : place[-1]], place - place[0])
+        codes.append((hashes >> np.uint64(64 - 8 * WORD)).astype(f"u{WORD}").view(np.uint8))
+        counts.append(np.diff(first))
+    return np.concatenate(codes), WORD * np.cumsum(np.concatenate(counts))
+
+
 def repeated_runs(docs: DataFrame, words: int) -> DataFrame:
     """Where documents hold runs of ``words`` words that also start anywhere else: (doc_id,
     start, stop), counted in words.  Case and the white space between words make no difference.
 
     Texts are compared as strings with a hash of ``WORD`` bytes for each word.  Hashes that
     agree in part can lengthen a match by less than a word, which rounding takes off again."""
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            for a, b in blocks(offsets):
-                place = offsets[a : b + 1]
-                hashes, first = word_hashes(data[place[0] : place[-1]], place - place[0])
-                codes = (hashes >> np.uint64(64 - 8 * WORD)).astype(f"u{WORD}").tobytes()
-                texts = [codes[WORD * i : WORD * j] for i, j in zip(first.tolist(), first[1:].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b].cast(pa.int64()), pa.array(texts, pa.binary())], ["doc_id", "text"])
-
-    prepare(docs.sparkSession)
-    coded = docs.select("doc_id", "text").mapInArrow(code, "doc_id long, text binary")
     start, stop = F.ceil(F.col("start") / WORD).alias("start"), F.floor(F.col("stop") / WORD).alias("stop")
-    return repeated_spans(coded, WORD * words).select("doc_id", start, stop).where(F.col("stop") - F.col("start") >= words)
+    spans = repeated_spans(docs, WORD * words, _word_codes).select("doc_id", start, stop)
+    return spans.where(F.col("stop") - F.col("start") >= words)
 
 
 def passage_words(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
@@ -285,14 +288,17 @@ def passage_words(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
     return spans.select("doc_id", total["words"].alias("passage_words"))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, length: int = LENGTH, words: int | None = None, as_text: bool = False
+) -> DataFrame:
     """Every document without the bytes that repeat.
 
     ``docs`` needs doc_id (a whole number, unique) and text; other columns are ignored.  A byte
     goes if a string of ``length`` bytes that covers it also starts anywhere else, in the same
     document or another, as the texts are given.  With ``words``, so do runs of that many words,
     however short.  Returns doc_id, n_bytes, removed (merged spans of bytes, start and stop) and
-    kept (the other bytes, joined).  Null counts as empty; texts shorter than ``length``, and
+    kept (the other bytes, joined; with ``as_text`` a string, for which characters that a cut went
+    through are left out).  Null counts as empty; texts shorter than ``length``, and
     than ``words``, stay whole; a document given twice loses all."""
     found = repeated_spans(docs, length).withColumn("in_words", F.lit(False))
     if words:
@@ -315,21 +321,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = N
                     merged.append({"start": start, "stop": stop})
             edges = [0, *(e for s in merged for e in (s["start"], s["stop"])), int(end - begin)]
             kept = b"".join(data[begin + a : begin + b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
-            rows.append({"n_bytes": int(end - begin), "removed": merged, "kept": kept})
+            rows.append({"n_bytes": int(end - begin), "removed": merged, "kept": kept.decode("utf-8", "ignore") if as_text else kept})
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
-        return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())]))
+        return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.string() if as_text else pa.binary())]))
 
     cut.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    udf = F.arrow_udf(cut, "n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")
+    kind = "string" if as_text else "binary"
+    udf = F.arrow_udf(cut, f"n_bytes long, removed array<struct<start: long, stop: long>>, kept {kind}")
+    udf = udf.asNondeterministic()  # else a filter on the result would cut all texts a second time
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
     return joined.select("doc_id", udf("text", "spans").alias("found")).select("doc_id", "found.*")
-
-
-def whole_characters(kept: Column) -> Column:
-    """The text of bytes that were cut from a text: characters that a cut went through are left out."""
-
-    def decode(parts: pa.Array) -> pa.Array:
-        return pa.array([b if b is None else b.decode("utf-8", "ignore") for b in parts.to_pylist()], pa.string())
-
-    decode.__annotations__ = {"parts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(decode, "string")(kept)

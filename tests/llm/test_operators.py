@@ -129,6 +129,13 @@ def test_corpus_loses_long_passages_of_short_words(spark):
     assert left == {0: prose(70, 40), 1: prose(71, 40), 2: prose(80, 40)}
 
 
+def test_corpus_cuts_texts_in_one_python_step(docs):
+    """Each Python step of a task has a worker of its own, and workers stay."""
+    table = docs.withColumn("n_chars", F.length("text").cast("long"))
+    plan = corpus_pipeline.own_text(docs.sparkSession, table, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_cuts_keep_the_replacement_characters_a_text_already_has(spark):
     """The repeated passage starts with the second byte of é, whose first byte is then no text."""
     shared = "©" * 250

@@ -33,6 +33,14 @@ def test_each_ledger_has_one_whole_file(spark, tmp_path, monkeypatch, partitions
         assert ledger_file_lines(store, ledger) == [f"é{i}" for i in range(1000)]
 
 
+def test_lines_are_shuffled_once(spark, tmp_path, monkeypatch):
+    """Lines are joined where they are, and only their blocks move to the tasks that write."""
+    plans = []
+    monkeypatch.setattr(documents, "write_text_files", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    documents.write_documents(spark.range(9).selectExpr("id % 2 AS ledger_id", "id AS line_no", "'a' AS line"), str(tmp_path))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_a_run_that_stops_early_leaves_the_old_reports_current(spark, tmp_path):
     store = VersionedTable(spark, str(tmp_path))
     day = dt.date(2025, 1, 1)

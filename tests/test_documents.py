@@ -41,6 +41,13 @@ def test_lines_are_shuffled_once(spark, tmp_path, monkeypatch):
     assert len(plans) == 1 and "Exchange" not in plans[0]
 
 
+def test_csv_lines_are_made_once(spark):
+    """Writing the files and returning their lines both use the numbered lines."""
+    lines = reports.ledger_csv_lines(entries_of(spark, [(1, D("2.00"), "a,b", dt.date(2025, 1, 1))]))
+    assert "date_format" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["line"] for r in lines.collect())[0] == '2.00,"a,b",2025-01-01'
+
+
 def test_a_run_that_stops_early_leaves_the_old_reports_current(spark, tmp_path):
     store = VersionedTable(spark, str(tmp_path))
     day = dt.date(2025, 1, 1)

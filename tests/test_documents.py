@@ -41,6 +41,14 @@ def test_lines_are_shuffled_once(spark, tmp_path, monkeypatch):
     assert len(plans) == 1 and "Exchange" not in plans[0]
 
 
+def test_lines_are_not_sorted_before_they_are_joined(spark, tmp_path, monkeypatch):
+    """They come in order from numbering; blocks are put in order where they are written."""
+    plans = []
+    monkeypatch.setattr(documents, "write_text_files", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    documents.write_documents(spark.range(9).selectExpr("id % 2 AS ledger_id", "id AS line_no", "'a' AS line"), str(tmp_path))
+    assert len(plans) == 1 and "Sort" not in plans[0]
+
+
 def test_csv_lines_are_made_once(spark):
     """Writing the files and returning their lines both use the numbered lines."""
     lines = reports.ledger_csv_lines(entries_of(spark, [(1, D("2.00"), "a,b", dt.date(2025, 1, 1))]))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import blocks, prefix_hashes, prepare, segment_hashes, utf8, word_bounds, word_hashes
-from tallyframe.session import work_dir
+from tallyframe.session import StepTables
 
 LENGTH = 400
 #: Bytes of an anchor: long, so that different texts seldom share one by chance.
@@ -31,9 +31,6 @@ ARRAY_STRETCHES = 1000
 LARGE_GROUP = 5_000
 #: Documents up to which the list of stretches to read again is broadcast.
 BROADCAST_ROWS = 1_000_000
-#: Spark's setting to delete a query's shuffle files when it ends.  Tables in between are written
-#: and read again, so nothing needs these files, which together are larger than the texts.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Words in a row that make a long passage.  Many such passages have fewer than ``LENGTH`` bytes.
 PASSAGE = 51
 #: Bytes that stand for a word where runs of words are compared.
@@ -201,16 +198,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, read: Reader = utf8) -
     spans of a document may overlap."""
     spark = docs.sparkSession
     prepare(spark)
-    folder = work_dir(spark, "repeats")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        before = spark.conf.get(SHUFFLE_CLEANUP)
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
-            table.write.parquet(f"{folder}/{name}")
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+    tables = StepTables(spark, "repeats")
+    stored = tables.store
 
     table = stored(_stretch_table(docs, length, read), "stretches")
     contents = table.groupBy("anchor", "content").agg(
@@ -250,7 +239,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, read: Reader = utf8) -
     each = pieces.where("large").mapInArrow(strings, "doc_id long, start long, string long")
     often = each.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("string")
     single = each.join(often, "string").select("doc_id", "start", (F.col("start") + length).alias("stop"))
-    return stored(whole.union(shared).union(single), "spans")
+    spans = stored(whole.union(shared).union(single), "spans")
+    tables.keep_only("spans")
+    return spans
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import blocks, in_parts, mixed, ngram_hashes, prepare, utf8, word_hashes
 from tallyframe.llm.components import components
-from tallyframe.session import work_dir
+from tallyframe.session import StepTables
 
 SHINGLE = 5
 #: Similarity in hundredths.
@@ -312,11 +312,8 @@ def near_duplicates(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     Sets are compared by 64-bit hashes of their shingles."""
     spark = docs.sparkSession
     prepare(spark)
-    folder = work_dir(spark, "shingle-join")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+    tables = StepTables(spark, "shingle-join")
+    stored = tables.store
 
     survey = stored(_survey(docs), "survey")
     sets = survey.where("part IS NULL").select("doc_id", "node", "size")
@@ -328,6 +325,7 @@ def near_duplicates(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     across = _verified(_across(shared, components(links, "a", "b"), alike), shingles, alike)
     links = links.union(stored(across, "links-across"))
     groups = components(links, "a", "b")
+    tables.keep_only("survey")
     nodes = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed = nodes.join(least, "component").select("node", "component_id")

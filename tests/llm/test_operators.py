@@ -7,6 +7,8 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -17,6 +19,7 @@ import corpus_pipeline
 from tallyframe.llm import (
     byte_bpe, fingerprints, language, language_model, licenses, mixing, neighbours, quality, queries, repeats, shingle_join,
 )
+from tallyframe.session import checkpoint_root
 
 WORDS = [f"{a}{b}{c}" for a in "bdfglm" for b in "aeiou" for c in ("n", "r", "st", "lé")]
 SCHEMA = "doc_id long, text string, source string, score double, node string, size long"
@@ -145,6 +148,15 @@ def test_cuts_keep_the_replacement_characters_a_text_already_has(spark):
     assert left == {0: "own � one end", 1: "own two ètail �"}
 
 
+@pytest.mark.parametrize("operator, kept", [(repeats.without_repeats, {"spans"}), (shingle_join.near_duplicates, {"survey"})])
+def test_only_tables_that_the_result_needs_are_kept(docs, operator, kept):
+    root = Path(urlparse(checkpoint_root(docs.sparkSession)).path) / "tallyframe"
+    before = set(root.glob("*/*"))
+    found = operator(docs)
+    assert {table.name for table in set(root.glob("*/*")) - before} == kept
+    assert found.count() == len(TEXTS)
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {i: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if (w := split(t)) else set() for i, t in enumerate(TEXTS)}
     root = {i: i for i in sets}

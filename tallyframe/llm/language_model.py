@@ -52,14 +52,37 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mixed(tokens[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:]) & ~np.uint64(0xFFFF)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and for each value its place among them.
+
+    As ``np.unique`` does, in half the memory: places in a block fit in 32 bits."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    which = np.empty(len(values), np.int32)
+    which[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return values[new], which
+
+
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers as bytes that compress well: all first bytes, then all second ones, and so on."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers as few bytes that compress well: all first bytes, then all second ones, and so on.
+
+    Most counts are small and pairs end in zeros, so bytes that are zero in all numbers are left
+    out.  The first byte tells which are there; one always is, for the number of values."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T
+    there = planes.any(axis=1)
+    there[0] |= not there.any()
+    return np.packbits(there, bitorder="little").tobytes() + planes[there].tobytes()
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+    there = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, 1), bitorder="little"))
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(len(there), -1)
+    values = np.zeros((planes.shape[1], width), np.uint8)
+    values[:, there] = planes.T
+    return values.view(kind).reshape(-1)
 
 
 def _ranges(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -76,8 +99,8 @@ def _counts(docs: DataFrame, bits: int) -> DataFrame:
         tokens, ends = _tokens(table.column("text"))
         learned = np.repeat(table.column("learn").to_numpy(), np.diff(ends, prepend=0))
         for kind in (0, 1):
-            keys, which = np.unique(_pairs(tokens) if kind else tokens[1:], return_inverse=True)
-            counts = np.bincount(which.reshape(-1)[learned], minlength=len(keys))
+            keys, which = _distinct(_pairs(tokens) if kind else tokens[1:])
+            counts = np.bincount(which[learned], minlength=len(keys))
             cuts = _ranges(keys, bits)
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
@@ -88,10 +111,10 @@ def _counts(docs: DataFrame, bits: int) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         kind, number = table.column("kind")[0].as_py(), table.column("range")[0].as_py()
         owners = table.column("block").to_pylist()
-        keys = [np.cumsum(_from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in table.column("keys")]
         counts = [_from_planes(c.as_py(), np.uint32) for c in table.column("counts")]
-        known, which = np.unique(np.concatenate(keys), return_inverse=True)
-        which = np.split(which.reshape(-1), np.cumsum([len(k) for k in keys])[:-1])
+        known, which = _distinct(np.concatenate([
+            np.cumsum(_from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in table.column("keys")]))
+        which = np.split(which, np.cumsum([len(c) for c in counts])[:-1])
         total, held = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
         for owner, at, count in zip(owners, which, counts):
             total[at] += count
@@ -126,7 +149,7 @@ def _estimates(
     tokens, ends = _tokens(texts)
     seen = []
     for kind in (0, 1):
-        which = np.unique(_pairs(tokens) if kind else tokens[1:], return_inverse=True)[1].reshape(-1)
+        which = _distinct(_pairs(tokens) if kind else tokens[1:])[1]
         counts = _answered(answers, kind, "total")
         if but_held:
             counts = counts - _answered(answers, kind, "held")
@@ -172,7 +195,9 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     count = max(HELD_BLOCKS, -(-size // BLOCK_TEXT))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block")
     dealt = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"), block)
-    bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    # With a range for each block at least, a range has about as many words and pairs as a block.
+    ranges = max(2, count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bits = (ranges - 1).bit_length()
     counts = _counts(dealt, bits)
     counts.write.parquet(f"{folder}/counts")
     answers = spark.read.schema(counts.schema).parquet(f"{folder}/counts")

@@ -180,6 +180,20 @@ def test_base_scores_match_counts_and_the_model_is_better(docs):
         assert math.isfinite(row.score) and row.score <= 0
 
 
+@pytest.mark.parametrize("values, most", [
+    (np.array([1, 0, 255] * 50), 151),
+    (np.array([1, 70_000] * 50), 301),
+    (np.arange(1, 100, dtype=np.uint64) << np.uint64(48), 100),
+    (np.zeros(9, np.uint32), 10),
+    (np.array([2**64 - 1, 0], np.uint64), 17),
+])
+def test_counts_and_keys_are_sent_in_few_bytes(values, most):
+    sent = language_model._planes(values)
+    assert len(sent) <= most
+    back = language_model._from_planes(sent, values.dtype.type)
+    assert back.dtype == values.dtype and back.tolist() == values.tolist()
+
+
 def test_small_corpora_learn_their_weights(spark, sf, monkeypatch):
     known = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text")
 
